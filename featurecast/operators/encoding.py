@@ -229,26 +229,37 @@ def encode(df: DataFrame, state: EncoderState, carry: list[str], on_invalid: str
 
     present = set(df.columns)
     out = df
-    feature_exprs: list[Column] = []
+    # Features are built as segments: runs of scalar ids, and one array per text column.
+    segments: list[tuple[str, object]] = []
+
+    def scalar(e: Column) -> None:
+        if segments and segments[-1][0] == "scalars":
+            segments[-1][1].append(e)
+        else:
+            segments.append(("scalars", [e]))
+
     for i, c in enumerate(spec.columns):
         name = c.name
         here = name in present
         if c.encoder_type == DATE:
             if here and not column_bad.get(name, False):
-                feature_exprs += list(date_ids(name))
+                for e in date_ids(name):
+                    scalar(e)
             else:
-                feature_exprs += [F.lit(v).cast("long") for v in DATE_FALLBACK]
+                for v in DATE_FALLBACK:
+                    scalar(F.lit(v).cast("long"))
         elif c.encoder_type == BUCKET:
             b = state.buckets[name]
             if here and not column_bad.get(name, False):
-                feature_exprs.append(bucket_id(name, b.coeff, b.cardinality))
+                scalar(bucket_id(name, b.coeff, b.cardinality))
             else:
-                feature_exprs.append(F.lit(0).cast("long"))
+                scalar(F.lit(0).cast("long"))
         elif c.encoder_type == CHARS:
+            length = int(c.max_length)
             if here:
-                feature_exprs += char_ids(name, int(c.max_length), state.alphabet)
+                segments.append(("array", (char_ids(name, length, state.alphabet), length)))
             else:
-                feature_exprs += [F.lit(0).cast("long")] * int(c.max_length)
+                segments.append(("array", (F.array_repeat(F.lit(0).cast("long"), length), length)))
         elif c.encoder_type == CATEGORY:
             k = state.category_sizes[name]
             if here:
@@ -259,20 +270,28 @@ def encode(df: DataFrame, state: EncoderState, carry: list[str], on_invalid: str
                     vocab = F.broadcast(vocab)
                 out = (out.withColumn(key, F.coalesce(F.col(name), F.lit("null")))
                        .join(vocab, key, "left").drop(key))
-                feature_exprs.append(F.coalesce(F.col(idc), F.lit(k)).cast("long"))
+                scalar(F.coalesce(F.col(idc), F.lit(k)).cast("long"))
             else:
-                feature_exprs.append(F.lit(k).cast("long"))
+                scalar(F.lit(k).cast("long"))
         else:
             raise ValueError(f"unknown encoder type {c.encoder_type!r} for {name}")
 
-    names = spec.feature_names()
     selected = [F.col(k) for k in carry]
     if with_label:
         selected.append(F.col(LABEL))
     if as_array:
-        selected.append(F.array(*feature_exprs).alias(features_col))
+        arrays = [F.array(*v) if kind == "scalars" else v[0] for kind, v in segments]
+        features = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
+        selected.append(features.alias(features_col))
     else:
-        selected += [e.alias(n) for e, n in zip(feature_exprs, names)]
+        exprs: list[Column] = []
+        for kind, v in segments:
+            if kind == "scalars":
+                exprs += v
+            else:
+                arr, length = v
+                exprs += [F.get(arr, p) for p in range(length)]
+        selected += [e.alias(n) for e, n in zip(exprs, spec.feature_names())]
     return out.select(*selected)
 
 

@@ -268,3 +268,134 @@ def validate_spec(spark: SparkSession, tables: str) -> DataFrame:
     sales = read_table(spark, tables, SALES)
     return spec_problems(read_table(spark, tables, "config_columns"), read_table(spark, tables, "run_configs"),
                          sales.columns)
+
+
+# Reference SQL (DuckDB) for some of these jobs, over the tables as views.
+DROP_INVALID_TARGET_SQL = """
+SELECT line_no, quantity FROM daily_item_sales
+WHERE quantity IS NOT NULL AND quantity <> '' AND NOT starts_with(quantity, 'nan')
+"""
+
+SPLIT_BY_DATE_SQL = """
+SELECT line_no,
+       CASE WHEN ymd_date IS NOT NULL AND ymd_date > '2020-06-30' THEN 'after' ELSE 'before' END AS side
+FROM daily_item_sales
+"""
+
+ENCODE_DATE_SQL = """
+WITH d AS (
+  SELECT request_id, revision, split_part(ymd_date, ' ', 1) AS t FROM forecast_requests
+), p AS (
+  SELECT request_id, revision, t,
+         (t IS NULL OR t IN ('', 'nan')) AS missing,
+         TRY_CAST(split_part(t, '-', 1) AS DOUBLE) AS y,
+         TRY_CAST(split_part(t, '-', 2) AS DOUBLE) AS m,
+         TRY_CAST(split_part(t, '-', 3) AS DOUBLE) AS dd
+  FROM d
+), b AS (
+  SELECT *, NOT missing AND (NOT regexp_full_match(t, '[0-9]+(-[0-9]+){0,2}')
+                             OR coalesce(m > 12, false) OR coalesce(dd > 31, false)) AS bad
+  FROM p
+)
+SELECT request_id, revision,
+       CASE WHEN missing THEN 0 WHEN bad THEN 20 ELSE CAST(least(greatest(y - 2000, 0), 30) AS BIGINT) END AS year_id,
+       CASE WHEN missing THEN 0 WHEN bad THEN 1 ELSE CAST(coalesce(m, 0) AS BIGINT) END AS month_id,
+       CASE WHEN missing THEN 0 WHEN bad THEN 1 ELSE CAST(coalesce(dd, 0) AS BIGINT) END AS day_id
+FROM b
+"""
+
+# Kept rows of spec 2: readable finite target, no bad date or bucket cell.
+_KEPT_SPEC2 = """
+kept AS (
+  SELECT * FROM daily_item_sales
+  WHERE regexp_full_match(trim(quantity), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND isfinite(TRY_CAST(trim(quantity) AS DOUBLE))
+    AND NOT (split_part(ymd_date, ' ', 1) IS NOT NULL AND split_part(ymd_date, ' ', 1) NOT IN ('', 'nan') AND (
+          NOT regexp_full_match(split_part(ymd_date, ' ', 1), '[0-9]+(-[0-9]+){0,2}')
+          OR coalesce(TRY_CAST(split_part(split_part(ymd_date, ' ', 1), '-', 2) AS DOUBLE) > 12, false)
+          OR coalesce(TRY_CAST(split_part(split_part(ymd_date, ' ', 1), '-', 3) AS DOUBLE) > 31, false)))
+    AND (discount_rate IS NULL OR discount_rate IN ('', 'nan')
+         OR regexp_full_match(trim(discount_rate), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
+    AND (store_review_rate IS NULL OR store_review_rate IN ('', 'nan')
+         OR regexp_full_match(trim(store_review_rate), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
+)"""
+
+FIT_CATEGORY_VOCAB_SQL = "WITH" + _KEPT_SPEC2 + """,
+cells AS (
+  SELECT DISTINCT 'store_id' AS column_name, coalesce(store_id, 'null') AS value FROM kept
+  UNION SELECT DISTINCT 'brand_code', coalesce(brand_code, 'null') FROM kept
+  UNION SELECT DISTINCT 'day_of_week', coalesce(day_of_week, 'null') FROM kept
+)
+SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS id FROM cells
+"""
+
+ENCODE_CATEGORY_SQL = "WITH" + _KEPT_SPEC2 + """,
+vs AS (SELECT DISTINCT coalesce(store_id, 'null') AS value FROM kept),
+vb AS (SELECT DISTINCT coalesce(brand_code, 'null') AS value FROM kept),
+ids AS (
+  SELECT 'store_id' AS c, value, row_number() OVER (ORDER BY value) - 1 AS id, (SELECT count(*) FROM vs) AS k FROM vs
+  UNION ALL
+  SELECT 'brand_code', value, row_number() OVER (ORDER BY value) - 1, (SELECT count(*) FROM vb) FROM vb
+)
+SELECT r.request_id, r.revision,
+       coalesce(s.id, (SELECT count(*) FROM vs)) AS store_id_id,
+       coalesce(b.id, (SELECT count(*) FROM vb)) AS brand_code_id
+FROM forecast_requests r
+LEFT JOIN ids s ON s.c = 'store_id' AND s.value = coalesce(r.store_id, 'null')
+LEFT JOIN ids b ON b.c = 'brand_code' AND b.value = coalesce(r.brand_code, 'null')
+"""
+
+ENCODE_BUCKET_SQL = "WITH" + _KEPT_SPEC2 + """,
+scaled AS (
+  SELECT CASE WHEN discount_rate IS NULL OR discount_rate IN ('', 'nan') THEN 0.0
+              ELSE TRY_CAST(trim(discount_rate) AS DOUBLE) * 100.0 END AS d,
+         CASE WHEN store_review_rate IS NULL OR store_review_rate IN ('', 'nan') THEN 0.0
+              ELSE TRY_CAST(trim(store_review_rate) AS DOUBLE) * 100.0 END AS s
+  FROM kept
+),
+card AS (SELECT greatest(CAST(trunc(max(d)) AS BIGINT) + 1, 1) AS cd,
+                greatest(CAST(trunc(max(s)) AS BIGINT) + 1, 1) AS cs FROM scaled),
+req AS (
+  SELECT request_id, revision,
+         CASE WHEN regexp_full_match(trim(discount_rate), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                   AND discount_rate <> 'nan'
+              THEN TRY_CAST(trim(discount_rate) AS DOUBLE) * 100.0 ELSE 0.0 END AS d,
+         CASE WHEN regexp_full_match(trim(store_review_rate), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                   AND store_review_rate <> 'nan'
+              THEN TRY_CAST(trim(store_review_rate) AS DOUBLE) * 100.0 ELSE 0.0 END AS s
+  FROM forecast_requests
+)
+SELECT request_id, revision,
+       CAST(trunc(least(greatest(d, 0), cd - 1)) AS BIGINT) AS discount_rate_id,
+       CAST(trunc(least(greatest(s, 0), cs - 1)) AS BIGINT) AS store_review_rate_id,
+       (d >= cd) OR (s >= cs) AS capped
+FROM req, card
+"""
+
+QUARANTINE_BAD_ROWS_SQL = """
+WITH c AS (
+  SELECT line_no, ymd_date, discount_rate, store_review_rate,
+         regexp_full_match(trim(quantity), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+           AND isfinite(TRY_CAST(trim(quantity) AS DOUBLE)) AS target_ok,
+         split_part(ymd_date, ' ', 1) IS NOT NULL AND split_part(ymd_date, ' ', 1) NOT IN ('', 'nan') AND (
+           NOT regexp_full_match(split_part(ymd_date, ' ', 1), '[0-9]+(-[0-9]+){0,2}')
+           OR coalesce(TRY_CAST(split_part(split_part(ymd_date, ' ', 1), '-', 2) AS DOUBLE) > 12, false)
+           OR coalesce(TRY_CAST(split_part(split_part(ymd_date, ' ', 1), '-', 3) AS DOUBLE) > 31, false)) AS bad_date,
+         NOT (discount_rate IS NULL OR discount_rate IN ('', 'nan')
+              OR regexp_full_match(trim(discount_rate), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
+           AS bad_discount,
+         NOT (store_review_rate IS NULL OR store_review_rate IN ('', 'nan')
+              OR regexp_full_match(trim(store_review_rate), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
+           AS bad_review
+  FROM daily_item_sales
+)
+SELECT line_no,
+       CASE WHEN NOT coalesce(target_ok, false) THEN 'invalid_target' ELSE 'bad_cell' END AS reason,
+       CASE WHEN NOT coalesce(target_ok, false) THEN NULL
+            WHEN bad_date THEN 'ymd_date' WHEN bad_discount THEN 'discount_rate' ELSE 'store_review_rate' END
+         AS column_name,
+       CASE WHEN NOT coalesce(target_ok, false) THEN NULL
+            WHEN bad_date THEN ymd_date WHEN bad_discount THEN discount_rate ELSE store_review_rate END AS raw_value
+FROM c
+WHERE NOT coalesce(target_ok, false) OR bad_date OR bad_discount OR bad_review
+"""
