@@ -37,7 +37,7 @@ from featurecast.functions.encoders import (
 )
 from featurecast.operators.cleaning import LABEL, bad_cell_checks
 from featurecast.operators.ranking import rank_within
-from featurecast.session import cut_lineage
+from featurecast.session import prepare_wide_plans
 from featurecast.spec import BUCKET, CATEGORY, CHARS, DATE, ColumnSpec, FeatureSpec
 
 # Category vocabularies up to this many values are broadcast to the lookup join.
@@ -115,7 +115,7 @@ def fit_category_vocab(kept: DataFrame, columns: list[str]) -> DataFrame:
         return spark.createDataFrame([], "column_name string, value string, id bigint")
     distinct = _category_cells(kept, columns).distinct()
     ranked = rank_within(distinct, ["column_name"], ["value"], rank_col="id", max_groups=len(columns))
-    return cut_lineage(ranked.select("column_name", "value", "id"))
+    return ranked.select("column_name", "value", "id").persist()
 
 
 def char_prefixes(columns: list[ColumnSpec]) -> Column:
@@ -125,24 +125,26 @@ def char_prefixes(columns: list[ColumnSpec]) -> Column:
     return F.array_distinct(F.flatten(F.array(*parts)))
 
 
-def fit_char_vocab(kept: DataFrame, columns: list[ColumnSpec]) -> DataFrame:
-    """(ch, id): distinct characters of the text prefixes, ids 1..C by code point."""
-    spark = kept.sparkSession
+def fit_alphabet(kept: DataFrame, columns: list[ColumnSpec]) -> str:
+    """Distinct characters of the text prefixes, in code-point order, as one string.
+
+    The distinct set is reduced map-side and is bounded by the Unicode range,
+    so it is gathered on the driver and checked against that bound.
+    """
     if not columns:
-        return spark.createDataFrame([], "ch string, id bigint")
+        return ""
     chars = (kept.select(F.explode(char_prefixes(columns)).alias("ch"))
              .filter(F.col("ch") != "").distinct())
-    ranked = rank_within(chars, [], ["ch"], rank_col="id")
-    return ranked.select("ch", (F.col("id") + 1).alias("id"))
+    found = sorted(r["ch"] for r in chars.collect())
+    if len(found) > MAX_ALPHABET:
+        raise ValueError(f"character vocabulary of {len(found)} entries exceeds the Unicode range")
+    return "".join(found)
 
 
-def alphabet_of(char_vocab: DataFrame) -> str:
-    """The vocabulary as one string in id order (bounded by the Unicode range)."""
-    n = char_vocab.count()
-    if n > MAX_ALPHABET:
-        raise ValueError(f"character vocabulary of {n} entries exceeds the Unicode range")
-    chars = [r["ch"] for r in char_vocab.orderBy("id").collect()]
-    return "".join(chars)
+def fit_char_vocab(kept: DataFrame, columns: list[ColumnSpec]) -> DataFrame:
+    """(ch, id): distinct characters of the text prefixes, ids 1..C by code point."""
+    alphabet = fit_alphabet(kept, columns)
+    return kept.sparkSession.createDataFrame([(ch, i + 1) for i, ch in enumerate(alphabet)], "ch string, id bigint")
 
 
 def fit_bucket_bounds(kept: DataFrame, columns: list[ColumnSpec]) -> dict[str, BucketBound]:
@@ -165,12 +167,12 @@ def fit_bucket_bounds(kept: DataFrame, columns: list[ColumnSpec]) -> dict[str, B
 
 def fit_encoders(kept: DataFrame, spec: FeatureSpec) -> EncoderState:
     """Fit every encoder of the spec on kept rows (see cleaning.kept_rows)."""
+    prepare_wide_plans(kept.sparkSession)
     cats = [c.name for c in spec.of_type(CATEGORY)]
     vocab = fit_category_vocab(kept, cats)
     sizes = {r["column_name"]: int(r["count"]) for r in vocab.groupBy("column_name").count().collect()}
     sizes = {c: sizes.get(c, 0) for c in cats}
-    char_vocab = fit_char_vocab(kept, spec.of_type(CHARS))
-    alphabet = alphabet_of(char_vocab) if spec.of_type(CHARS) else ""
+    alphabet = fit_alphabet(kept, spec.of_type(CHARS))
     buckets = fit_bucket_bounds(kept, spec.of_type(BUCKET))
     return EncoderState(spec, vocab, sizes, alphabet, buckets)
 
@@ -217,6 +219,7 @@ def encode(df: DataFrame, state: EncoderState, carry: list[str], on_invalid: str
     in layout order, as one array or as one column per feature.
     """
     spec = state.spec
+    prepare_wide_plans(df.sparkSession)
     if on_invalid not in ("row", "column", "error"):
         raise ValueError(f"on_invalid must be row, column or error, not {on_invalid!r}")
     column_bad: dict[str, bool] = {}
@@ -322,5 +325,5 @@ def bucket_override(state: EncoderState, column: str, x: float) -> tuple[int, bo
 __all__ = [
     "BucketBound", "EncoderState", "BadCellsError", "fit_encoders", "fit_category_vocab",
     "fit_char_vocab", "fit_bucket_bounds", "encode", "assemble_features", "bad_cells",
-    "column_bad_flags", "bucket_override", "alphabet_of", "date_is_bad", "bucket_is_bad",
+    "column_bad_flags", "bucket_override", "fit_alphabet", "date_is_bad", "bucket_is_bad",
 ]

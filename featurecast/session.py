@@ -38,6 +38,18 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{root}{sep}runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def prepare_wide_plans(spark: SparkSession) -> None:
+    """Settings for plans with many joins and wide projections.
+
+    Encoding a spec chains one lookup join per category column over rows
+    filtered by large row-check expressions. Catalyst's constraint
+    propagation re-derives those predicates at every join, which makes
+    optimisation time grow steeply with the number of columns, so it is
+    turned off for the session (a documented SQL setting; no result changes).
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise df reliably in the checkpoint folder and drop its lineage."""
     checkpoint_root(df.sparkSession)

@@ -27,18 +27,22 @@ _TEXT_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Written: null as an empty field, '' as a quoted empty field ("").
+_WRITE_OPTIONS = {**_TEXT_OPTIONS, "nullValue": ""}
+# Read: an unquoted empty field comes back as the parser's null marker, which
+# is mapped to null; a quoted empty field comes back as ''.
+_READ_NULL_MARKER = "\u0000null\u0000"
+_READ_OPTIONS = {**_TEXT_OPTIONS, "nullValue": _READ_NULL_MARKER, "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str, delimiter: str = "comma", mode: str = "overwrite",
               partition_by: list[str] | None = None) -> None:
     """Write df as delimited text with a header row, keeping null and '' apart."""
-    w = df.write.mode(mode).options(**_TEXT_OPTIONS).option("sep", delimiter_char(delimiter))
+    w = df.write.mode(mode).options(**_WRITE_OPTIONS).option("sep", delimiter_char(delimiter))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
@@ -46,5 +50,5 @@ def write_csv(df: DataFrame, path: str, delimiter: str = "comma", mode: str = "o
 
 def read_csv(spark: SparkSession, path: str, schema: str, delimiter: str = "comma") -> DataFrame:
     """Read files written by `write_csv` with an explicit schema (no type inference)."""
-    return (spark.read.options(**_TEXT_OPTIONS).option("sep", delimiter_char(delimiter))
+    return (spark.read.options(**_READ_OPTIONS).option("sep", delimiter_char(delimiter))
             .option("multiLine", "true").option("mode", "FAILFAST").schema(schema).csv(path))
