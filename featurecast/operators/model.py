@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 # Models above this many bytes of float64 weights are refused.
 MAX_MODEL_BYTES = 536_870_912
@@ -105,7 +106,6 @@ def init_weights(features: list[str], cardinalities: list[int], dim_embed: int,
 def collect_weights(weights: DataFrame, features: list[str], cardinalities: list[int],
                     limit_bytes: int = MAX_MODEL_BYTES) -> Weights:
     """Gather a weights table into arrays, after checking the model's size."""
-    spark = weights.sparkSession
     dims = weights.filter(F.col("tensor") == "hidden_bias").select(F.size("vector").alias("h")).collect()
     first = weights.filter(F.col("tensor") == f"embed_{features[0]}").select(F.size("vector").alias("e")).limit(1)
     e = first.collect()
@@ -118,10 +118,11 @@ def collect_weights(weights: DataFrame, features: list[str], cardinalities: list
     def mat(t, rows, cols):
         out = np.zeros((rows, cols))
         g = by.get(t)
-        if g is not None:
-            for rid, vec in zip(g["row_id"].to_numpy(), g["vector"]):
-                if 0 <= rid < rows:
-                    out[rid, :len(vec)] = vec
+        if g is not None and len(g):
+            rid = g["row_id"].to_numpy()
+            ok = (rid >= 0) & (rid < rows)
+            vecs = np.stack([np.asarray(v, dtype=np.float64)[:cols] for v in g["vector"]])
+            out[rid[ok], :vecs.shape[1]] = vecs[ok]
         return out
 
     embed = [mat(f"embed_{f}", c, dim_embed) for f, c in zip(features, cardinalities)]
@@ -129,7 +130,6 @@ def collect_weights(weights: DataFrame, features: list[str], cardinalities: list
     hb = mat("hidden_bias", 1, dim_hidden)[0]
     out = mat("output", dim_hidden, 1)
     ob = mat("output_bias", 1, 1)[0]
-    del spark
     return Weights(list(features), embed, hidden, hb, out, ob)
 
 
@@ -180,7 +180,7 @@ def embed(df: DataFrame, w: Weights, keep: list[str], features_col: str = "featu
     """Add the concatenated embedding vector of every row, in layout order."""
     n_features = len(w.features)
     bw = df.sparkSession.sparkContext.broadcast(w)
-    schema = df.select(*keep).schema.add(out_col, "array<double>")
+    schema = df.select(*keep).schema.add(out_col, ArrayType(DoubleType()))
 
     def run(batches):
         weights = bw.value

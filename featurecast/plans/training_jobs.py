@@ -126,7 +126,8 @@ def holdout_metrics(spark: SparkSession, tables: str) -> DataFrame:
 def training_history(spark: SparkSession, tables: str) -> DataFrame:
     """Per-epoch loss and MAE on fitting rows and on the validation fold."""
     run = run_training(spark, tables, 2)
-    return spark.read.parquet(f"{run.run_dir}/history").orderBy("epoch")
+    return (spark.read.parquet(f"{run.run_dir}/history")
+            .select(F.col("epoch").cast("int"), "loss", "mae", "val_loss", "val_mae").orderBy("epoch"))
 
 
 def train_regressor_weights(spark: SparkSession, tables: str) -> DataFrame:
@@ -207,6 +208,7 @@ def resume_training_after_stop(spark: SparkSession, tables: str) -> DataFrame:
         pass
     run = run_training(spark, tables, 2, run_dir=run_dir, resume=True)
     return (spark.read.parquet(f"{run_dir}/history")
+            .select(F.col("epoch").cast("int"), "loss", "mae", "val_loss", "val_mae")
             .withColumn("resumed", F.col("epoch") > F.lit(run.result.resumed_from)).orderBy("epoch"))
 
 
