@@ -37,7 +37,7 @@ from featurecast.functions.encoders import (
 )
 from featurecast.operators.cleaning import LABEL, bad_cell_checks
 from featurecast.operators.ranking import rank_within
-from featurecast.session import prepare_wide_plans
+from featurecast.session import cut_lineage, prepare_wide_plans
 from featurecast.spec import BUCKET, CATEGORY, CHARS, DATE, ColumnSpec, FeatureSpec
 
 # Category vocabularies up to this many values are broadcast to the lookup join.
@@ -165,16 +165,69 @@ def fit_bucket_bounds(kept: DataFrame, columns: list[ColumnSpec]) -> dict[str, B
     return out
 
 
+def fit_cells(kept: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Everything fitting needs, from one scan: (kind, column_name, value, max_scaled, negatives).
+
+    Every kept row emits one cell per category column (its value, null read
+    as 'null'), one per distinct character of the text prefixes, and one per
+    bucket column (its scaled value). One aggregation on (kind, column_name,
+    value), combined map-side, leaves the distinct category values, the
+    distinct characters, and per bucket column its largest scaled value and
+    its count of negatives.
+    """
+    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+    fixed = []
+    for c in spec.columns:
+        if c.encoder_type == CATEGORY:
+            fixed.append(F.struct(F.lit("category").alias("kind"), F.lit(c.name).alias("column_name"),
+                                  F.coalesce(F.col(c.name), F.lit("null")).alias("value"),
+                                  none_d.alias("scaled")))
+        elif c.encoder_type == BUCKET:
+            fixed.append(F.struct(F.lit("bucket").alias("kind"), F.lit(c.name).alias("column_name"),
+                                  none_s.alias("value"), bucket_scaled(c.name, c.coeff).alias("scaled")))
+    arrays = []
+    if fixed:
+        arrays.append(F.array(*fixed))
+    text = spec.of_type(CHARS)
+    if text:
+        arrays.append(F.transform(F.filter(char_prefixes(text), lambda ch: ch != ""),
+                                  lambda ch: F.struct(F.lit("char").alias("kind"), none_s.alias("column_name"),
+                                                      ch.alias("value"), none_d.alias("scaled"))))
+    if not arrays:
+        return kept.sparkSession.createDataFrame(
+            [], "kind string, column_name string, value string, max_scaled double, negatives bigint")
+    cells = kept.select(F.inline(arrays[0] if len(arrays) == 1 else F.concat(*arrays)))
+    return (cells.groupBy("kind", "column_name", "value")
+            .agg(F.max("scaled").alias("max_scaled"), F.count_if(F.col("scaled") < 0).alias("negatives")))
+
+
 def fit_encoders(kept: DataFrame, spec: FeatureSpec) -> EncoderState:
-    """Fit every encoder of the spec on kept rows (see cleaning.kept_rows)."""
-    prepare_wide_plans(kept.sparkSession)
+    """Fit every encoder of the spec on kept rows (see cleaning.kept_rows) in one scan."""
+    spark = kept.sparkSession
+    prepare_wide_plans(spark)
+    cells = cut_lineage(fit_cells(kept, spec))
     cats = [c.name for c in spec.of_type(CATEGORY)]
-    vocab = fit_category_vocab(kept, cats)
-    sizes = {r["column_name"]: int(r["count"]) for r in vocab.groupBy("column_name").count().collect()}
+    if cats:
+        distinct = cells.filter(F.col("kind") == "category").select("column_name", "value")
+        vocab = (rank_within(distinct, ["column_name"], ["value"], rank_col="id", max_groups=len(cats))
+                 .select("column_name", "value", "id").persist())
+    else:
+        vocab = spark.createDataFrame([], "column_name string, value string, id bigint")
+    sizes = {r["column_name"]: int(r["count"])
+             for r in cells.filter(F.col("kind") == "category").groupBy("column_name").count().collect()}
     sizes = {c: sizes.get(c, 0) for c in cats}
-    alphabet = fit_alphabet(kept, spec.of_type(CHARS))
-    buckets = fit_bucket_bounds(kept, spec.of_type(BUCKET))
-    return EncoderState(spec, vocab, sizes, alphabet, buckets)
+    chars = sorted(r["value"] for r in cells.filter(F.col("kind") == "char").select("value").collect())
+    if len(chars) > MAX_ALPHABET:
+        raise ValueError(f"character vocabulary of {len(chars)} entries exceeds the Unicode range")
+    bounds = {r["column_name"]: r for r in cells.filter(F.col("kind") == "bucket").collect()}
+    buckets = {}
+    for c in spec.of_type(BUCKET):
+        r = bounds.get(c.name)
+        m = None if r is None else r["max_scaled"]
+        max_scaled = None if m is None else int(m)
+        card = max((max_scaled if max_scaled is not None else -1) + 1, 1)
+        buckets[c.name] = BucketBound(c.name, float(c.coeff), max_scaled, card, 0 if r is None else int(r["negatives"]))
+    return EncoderState(spec, vocab, sizes, "".join(chars), buckets)
 
 
 def column_bad_flags(df: DataFrame, spec: FeatureSpec) -> dict[str, bool]:
