@@ -84,22 +84,31 @@ def trimmed(c: str | Column) -> Column:
     return F.trim(col_of(c))
 
 
+# Characters a decimal number can hold; any other character makes a cell unreadable.
+NUMBER_CHARS = "0123456789+-.eE"
+
+
 def read_number(c: str | Column) -> Column:
-    """Trimmed text read as a double when it is a decimal number, else null."""
+    """Trimmed text read as a double when it is a decimal number, else null.
+
+    Equivalent to matching DECIMAL_PATTERN and casting, but cheaper: the cast
+    accepts exactly the decimal numbers among texts made of NUMBER_CHARS (the
+    special words and type suffixes it also knows use other characters).
+    """
     t = trimmed(c)
-    return F.when(is_decimal(t), t.cast("double"))
+    return F.when(F.translate(t, NUMBER_CHARS, "") == "", t.try_cast("double"))
 
 
 def is_finite(x: Column) -> Column:
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    return x.isNotNull() & (F.abs(x) < F.lit(float("inf")))
 
 
 def read_target(c: str | Column) -> Column:
     """Target text trimmed and read as a double when it is a finite decimal number."""
     x = read_number(c)
-    return F.when(is_finite(x), x)
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
 def is_bad_number_cell(c: str | Column) -> Column:
     """A bucket cell that is not missing (null, '', 'nan') and not a decimal number once trimmed."""
-    return ~is_encoder_missing(c) & ~is_decimal(trimmed(c))
+    return ~is_encoder_missing(c) & read_number(c).isNull()

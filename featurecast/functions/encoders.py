@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from featurecast.functions.cells import (
     col_of,
     is_bad_number_cell,
-    is_encoder_missing,
     read_number,
 )
 
@@ -76,8 +75,7 @@ def date_ids(c: str | Column) -> tuple[Column, Column, Column]:
 
 def bucket_scaled(c: str | Column, coeff: float) -> Column:
     """Cell times coeff in double arithmetic; missing and unreadable cells give 0."""
-    x = read_number(c)
-    return F.when(is_encoder_missing(c) | x.isNull(), F.lit(0.0)).otherwise(x * F.lit(float(coeff)))
+    return F.coalesce(read_number(c), F.lit(0.0)) * F.lit(float(coeff))
 
 
 def bucket_id(c: str | Column, coeff: float, cardinality: int) -> Column:

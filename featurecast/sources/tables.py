@@ -5,7 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `name` stored as `<folder>/<name>.parquet`."""
+def balanced(df: DataFrame) -> DataFrame:
+    """df spread over at least the session's default parallelism.
+
+    A small table stored as one row group is scanned by one task, which then
+    runs every per-row step alone; such inputs are spread round-robin. Large
+    inputs already have at least as many splits and are returned unchanged,
+    so no shuffle is added where the scan is already parallel.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
+    """The table `name` stored as `<folder>/<name>.parquet`, balanced across tasks."""
     sep = "" if folder.endswith("/") else "/"
-    return spark.read.parquet(f"{folder}{sep}{name}.parquet")
+    df = spark.read.parquet(f"{folder}{sep}{name}.parquet")
+    return balanced(df) if balance else df
