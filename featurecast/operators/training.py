@@ -51,7 +51,9 @@ class TrainConfig:
     dim_hidden: int = 128
     epochs: int = 10
     learning_rate: float = 0.003
-    shards: int = 4
+    shards: int | None = None  # None: one shard per rows_per_shard fitting rows, at least min_shards
+    rows_per_shard: int = 250_000
+    min_shards: int = 4
     rounds_per_epoch: int = 2
     dropout: float = 0.5
     seed: int = 1
@@ -222,9 +224,10 @@ def train_regressor(fit_rows: DataFrame, val_rows: DataFrame, features: list[str
             start = history[-1][0] + 1
             w = collect_weights(spark.read.parquet(weights_dir).filter(F.col("epoch") == start - 1),
                                 features, cardinalities, cfg.max_model_bytes)
+    stats = fit_rows.agg(F.avg("label").alias("mean"), F.count(F.lit(1)).alias("n")).collect()[0]
+    shards = cfg.shards or max(cfg.min_shards, -(-int(stats["n"]) // cfg.rows_per_shard))
     if w is None:
-        mean = fit_rows.agg(F.avg("label")).collect()[0][0] or 0.0
-        w = init_weights(features, cardinalities, cfg.dim_embed, cfg.dim_hidden, cfg.seed, mean)
+        w = init_weights(features, cardinalities, cfg.dim_embed, cfg.dim_hidden, cfg.seed, stats["mean"] or 0.0)
     resumed_from = start - 1
 
     base_rows = fit_rows.select(key_col, "features", "label")
@@ -232,10 +235,10 @@ def train_regressor(fit_rows: DataFrame, val_rows: DataFrame, features: list[str
     for epoch in range(start, cfg.epochs + 1):
         h = seeded_hash(cfg.seed, F.lit(epoch), F.col(key_col))
         shuffled = (base_rows.withColumn("_h", h)
-                    .withColumn("_shard", F.pmod(F.col("_h"), F.lit(cfg.shards)))
+                    .withColumn("_shard", F.pmod(F.col("_h"), F.lit(shards)))
                     .withColumn("_round", F.pmod(seeded_hash(cfg.seed + 1, F.lit(epoch), F.col(key_col)),
                                                  F.lit(cfg.rounds_per_epoch)))
-                    .repartition(cfg.shards, "_shard")
+                    .repartition(shards, "_shard")
                     .sortWithinPartitions("_round", "_h")
                     .persist())
         sse = sae = cnt = 0.0

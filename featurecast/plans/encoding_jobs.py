@@ -51,8 +51,8 @@ class Fitted:
 
 
 def spec_for(spark: SparkSession, tables: str, config_id: int) -> FeatureSpec:
-    return load_spec(read_table(spark, tables, "config_columns"), read_table(spark, tables, "run_configs"),
-                     config_id)
+    return load_spec(read_table(spark, tables, "config_columns", balance=False),
+                     read_table(spark, tables, "run_configs", balance=False), config_id)
 
 
 def fit_on_sales(spark: SparkSession, tables: str, config_id: int, sales: DataFrame | None = None,
