@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from featurecast.session import ship_library
+
 # Models above this many bytes of float64 weights are refused.
 MAX_MODEL_BYTES = 536_870_912
 
@@ -161,6 +163,7 @@ def score(df: DataFrame, w: Weights, keep: list[str], features_col: str = "featu
     """Add the model's outcome to every row; batch size and row order do not matter."""
     n_features = len(w.features)
     spark = df.sparkSession
+    ship_library(spark)
     bw = spark.sparkContext.broadcast(w)
     schema = df.select(*keep).schema.add(outcome_col, "double")
 
@@ -179,6 +182,7 @@ def embed(df: DataFrame, w: Weights, keep: list[str], features_col: str = "featu
           out_col: str = "embedding") -> DataFrame:
     """Add the concatenated embedding vector of every row, in layout order."""
     n_features = len(w.features)
+    ship_library(df.sparkSession)
     bw = df.sparkSession.sparkContext.broadcast(w)
     schema = df.select(*keep).schema.add(out_col, ArrayType(DoubleType()))
 

@@ -34,6 +34,7 @@ from featurecast.operators.model import (
     score,
 )
 from featurecast.operators.splits import seeded_hash
+from featurecast.session import ship_library
 from featurecast.sources.state_store import save_weights
 
 DELTA_SCHEMA = "tensor string, row_id bigint, vector array<double>, weight double"
@@ -97,8 +98,8 @@ def _dense(w: Weights) -> dict:
 
 
 def _train_step(w: Weights, opt: _Adam, ids: np.ndarray, y: np.ndarray, dropout: float,
-                rng: np.random.Generator) -> tuple[float, float]:
-    """One mini-batch of Adam; returns (sum of squared errors, sum of absolute errors)."""
+                rng: np.random.Generator) -> tuple[float, float, list]:
+    """One mini-batch of Adam: (sum of squared errors, sum of absolute errors, embedding rows touched)."""
     n = len(y)
     x = concat_embeddings(w, ids)
     z = x @ w.hidden + w.hidden_bias
@@ -119,11 +120,13 @@ def _train_step(w: Weights, opt: _Adam, ids: np.ndarray, y: np.ndarray, dropout:
     for j, table in enumerate(w.embed):
         col = np.clip(ids[:, j], 0, table.shape[0] - 1)
         rows, inv = np.unique(col, return_inverse=True)
-        g = np.zeros((len(rows), e))
-        np.add.at(g, inv, dx[:, j * e:(j + 1) * e])
+        part = dx[:, j * e:(j + 1) * e]
+        g = np.empty((len(rows), e))
+        for k in range(e):
+            g[:, k] = np.bincount(inv, weights=part[:, k], minlength=len(rows))
         emb_grads.append((rows, g))
     opt.step(w, grads, emb_grads)
-    return float((err * err).sum()), float(np.abs(err).sum())
+    return float((err * err).sum()), float(np.abs(err).sum()), [r for r, _ in emb_grads]
 
 
 def _shard_update(base: Weights, batches, batch_size: int, lr: float, dropout: float, seed: int):
@@ -133,19 +136,19 @@ def _shard_update(base: Weights, batches, batch_size: int, lr: float, dropout: f
     part = TaskContext.get().partitionId() if TaskContext.get() else 0
     rng = np.random.default_rng([seed, part])
     n_feat = len(w.features)
-    touched = [set() for _ in w.embed]
+    touched = [np.zeros(e.shape[0], dtype=bool) for e in w.embed]
     sse = sae = 0.0
     n = 0
     pend_ids, pend_y = [], []
 
     def flush(ids, y):
         nonlocal sse, sae, n
-        s1, s2 = _train_step(w, opt, ids, y, dropout, rng)
+        s1, s2, rows = _train_step(w, opt, ids, y, dropout, rng)
         sse += s1
         sae += s2
         n += len(y)
         for j in range(n_feat):
-            touched[j].update(np.unique(ids[:, j]).tolist())
+            touched[j][rows[j]] = True
 
     for pdf in batches:
         if len(pdf) == 0:
@@ -164,9 +167,9 @@ def _shard_update(base: Weights, batches, batch_size: int, lr: float, dropout: f
         return
     rows = []
     for j, f in enumerate(w.features):
-        for r in sorted(touched[j]):
-            if 0 <= r < w.embed[j].shape[0]:
-                rows.append((f"embed_{f}", int(r), (w.embed[j][r] - base.embed[j][r]).tolist(), float(n)))
+        changed = np.flatnonzero(touched[j])
+        deltas = w.embed[j][changed] - base.embed[j][changed]
+        rows += [(f"embed_{f}", int(r), d.tolist(), float(n)) for r, d in zip(changed, deltas)]
     for i in range(w.hidden.shape[0]):
         rows.append(("hidden", i, (w.hidden[i] - base.hidden[i]).tolist(), float(n)))
     rows.append(("hidden_bias", 0, (w.hidden_bias - base.hidden_bias).tolist(), float(n)))
@@ -208,6 +211,7 @@ def train_regressor(fit_rows: DataFrame, val_rows: DataFrame, features: list[str
     and ``<run_dir>/snapshots`` (epochs kept by the checkpoint rule).
     """
     spark: SparkSession = fit_rows.sparkSession
+    ship_library(spark)
     check_model_size(cardinalities, cfg.dim_embed, cfg.dim_hidden, cfg.max_model_bytes)
     weights_dir, history_dir = f"{run_dir}/weights", f"{run_dir}/history"
     history: list[tuple] = []

@@ -36,7 +36,7 @@ from featurecast.functions.encoders import bucket_capped, bucket_id, date_ids
 from featurecast.session import new_output_dir
 from featurecast.sources.state_store import load_state, save_state, state_entries
 from featurecast.sources.tables import read_table
-from featurecast.spec import BUCKET, FeatureSpec, load_spec
+from featurecast.spec import FeatureSpec, load_spec
 
 SALES = "daily_item_sales"
 REQUESTS = "forecast_requests"

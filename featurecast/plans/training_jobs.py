@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from featurecast.operators.cleaning import LABEL, kept_rows, quarantined_rows
 from featurecast.operators.encoding import EncoderState, encode, fit_encoders
-from featurecast.operators.metrics import regression_metrics
 from featurecast.operators.model import collect_weights, model_size, score
 from featurecast.operators.splits import epoch_batches as epoch_batch_rows, holdout_sides, kfold_assign
 from featurecast.operators.training import TrainConfig, TrainingStopped, TrainResult, train_regressor
@@ -215,5 +214,3 @@ def resume_training_after_stop(spark: SparkSession, tables: str) -> DataFrame:
 def model_parameters(cards: list[int], dim_embed: int, dim_hidden: int) -> int:
     return model_size(cards, dim_embed, dim_hidden)[0]
 
-
-__all__ = ["prepare", "run_training", "regression_metrics"]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,3 +65,32 @@ def ensure_parent(path: str) -> None:
     p = local_path(path)
     if "://" not in p:
         os.makedirs(os.path.dirname(p) or ".", exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers (once per application).
+
+    The package's modules are zipped under the checkpoint root and added with
+    ``addPyFile``, which distributes them to every executor. When the root is
+    remote storage the package is expected to be installed on the cluster.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    folder = local_path(checkpoint_root(spark))
+    if "://" not in folder:
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        base = os.path.dirname(pkg_dir)
+        os.makedirs(folder, exist_ok=True)
+        archive = os.path.join(folder, f"featurecast-{uuid.uuid4().hex[:12]}.zip")
+        with zipfile.ZipFile(archive, "w") as z:
+            for dirpath, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py"):
+                        full = os.path.join(dirpath, f)
+                        z.write(full, os.path.relpath(full, base))
+        sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

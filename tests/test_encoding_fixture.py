@@ -1,7 +1,6 @@
 """Fitting and encoding on hand-worked rows, including nulls, dirty targets and unseen values."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from featurecast.operators.cleaning import LABEL, kept_rows, quarantined_rows
 from featurecast.operators.encoding import BadCellsError, bucket_override, encode, fit_encoders

@@ -48,6 +48,7 @@ def test_gradient_matches_finite_differences():
     class Spy(_Adam):
         def step(self, weights, grads, emb_grads):
             captured["g"] = grads
+            captured["e"] = emb_grads
 
     _train_step(w.copy(), Spy(w, 0.0), ids, y, 0.0, rng)
     eps = 1e-6
@@ -57,6 +58,14 @@ def test_gradient_matches_finite_differences():
         down.hidden[i, j] -= eps
         numeric = (loss(up) - loss(down)) / (2 * eps)
         assert captured["g"]["hidden"][i, j] == pytest.approx(numeric, rel=1e-4, abs=1e-8)
+    rows, grad = captured["e"][1]
+    for k, r in enumerate(rows):
+        for d in range(3):
+            up, down = w.copy(), w.copy()
+            up.embed[1][r, d] += eps
+            down.embed[1][r, d] -= eps
+            numeric = (loss(up) - loss(down)) / (2 * eps)
+            assert grad[k, d] == pytest.approx(numeric, rel=1e-4, abs=1e-8)
 
 
 def test_planted_signal_is_learned(spark, tmp_path):

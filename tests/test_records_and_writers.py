@@ -1,6 +1,5 @@
 """Record merges against brute force, and text-preserving delimited writes."""
 
-from pyspark.sql import functions as F
 
 from featurecast.operators.records import collapse_copies, latest_revisions, merge_revisions
 from featurecast.sources.writers import read_csv, write_csv
