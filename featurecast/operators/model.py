@@ -21,6 +21,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -71,21 +73,28 @@ class Weights:
         return sum(e.nbytes for e in self.embed) + self.hidden.nbytes + self.hidden_bias.nbytes \
             + self.output.nbytes + self.output_bias.nbytes
 
-    def rows(self):
-        """(tensor, row_id, vector) tuples."""
-        for f, e in zip(self.features, self.embed):
-            for i in range(e.shape[0]):
-                yield (f"embed_{f}", i, e[i].tolist())
-        for i in range(self.hidden.shape[0]):
-            yield ("hidden", i, self.hidden[i].tolist())
-        yield ("hidden_bias", 0, self.hidden_bias.tolist())
-        for i in range(self.output.shape[0]):
-            yield ("output", i, self.output[i].tolist())
-        yield ("output_bias", 0, self.output_bias.tolist())
+    def tensors(self):
+        """(tensor name, 2-D array) pairs in storage order."""
+        out = [(f"embed_{f}", e) for f, e in zip(self.features, self.embed)]
+        out += [("hidden", self.hidden), ("hidden_bias", self.hidden_bias[None, :]),
+                ("output", self.output), ("output_bias", self.output_bias[None, :])]
+        return out
+
+    def to_arrow(self) -> pa.Table:
+        """(tensor, row_id, vector) rows as an Arrow table built from the arrays, without Python rows."""
+        parts = []
+        for name, m in self.tensors():
+            m = np.ascontiguousarray(m, dtype=np.float64)
+            n, d = m.shape
+            offsets = pa.array(np.arange(0, (n + 1) * d, d, dtype=np.int32))
+            vectors = pa.ListArray.from_arrays(offsets, pa.array(m.reshape(-1)))
+            parts.append(pa.table({"tensor": pa.array(np.full(n, name, dtype=object), pa.string()),
+                                   "row_id": pa.array(np.arange(n, dtype=np.int64)),
+                                   "vector": vectors}))
+        return pa.concat_tables(parts)
 
     def to_df(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(pd.DataFrame(list(self.rows()), columns=["tensor", "row_id", "vector"]),
-                                     WEIGHT_ROW_SCHEMA)
+        return spark.createDataFrame(self.to_arrow())
 
 
 def init_weights(features: list[str], cardinalities: list[int], dim_embed: int, dim_hidden: int,
@@ -114,17 +123,21 @@ def collect_weights(weights: DataFrame, features: list[str], cardinalities: list
     dim_embed = int(e[0]["e"]) if e else 1
     dim_hidden = int(dims[0]["h"]) if dims else 1
     check_model_size(cardinalities, dim_embed, dim_hidden, limit_bytes)
-    pdf = weights.select("tensor", "row_id", "vector").toPandas()
-    by = {t: g.sort_values("row_id") for t, g in pdf.groupby("tensor")}
+    table = weights.select("tensor", "row_id", "vector").toArrow()
+    vectors = table.column("vector").combine_chunks()
+    lengths = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
+    flat = vectors.flatten().to_numpy(zero_copy_only=False)
+    names = table.column("tensor").to_numpy()
+    row_ids = table.column("row_id").to_numpy()
 
     def mat(t, rows, cols):
         out = np.zeros((rows, cols))
-        g = by.get(t)
-        if g is not None and len(g):
-            rid = g["row_id"].to_numpy()
-            ok = (rid >= 0) & (rid < rows)
-            vecs = np.stack([np.asarray(v, dtype=np.float64)[:cols] for v in g["vector"]])
-            out[rid[ok], :vecs.shape[1]] = vecs[ok]
+        sel = np.flatnonzero((names == t) & (row_ids >= 0) & (row_ids < rows))
+        if len(sel):
+            width = min(cols, int(lengths[sel].min()))
+            idx = starts[sel][:, None] + np.arange(width)[None, :]
+            out[row_ids[sel], :width] = flat[idx]
         return out
 
     embed = [mat(f"embed_{f}", c, dim_embed) for f, c in zip(features, cardinalities)]
