@@ -94,7 +94,8 @@ class Weights:
         return pa.concat_tables(parts)
 
     def to_df(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.to_arrow())
+        """The weights as a DataFrame, in as many partitions as the session runs tasks at once."""
+        return spark.createDataFrame(self.to_arrow()).coalesce(spark.sparkContext.defaultParallelism)
 
 
 def init_weights(features: list[str], cardinalities: list[int], dim_embed: int, dim_hidden: int,
