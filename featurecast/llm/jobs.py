@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurecast.llm import bpe, language_id
+from featurecast.llm import bpe, language_id, mixing, near_duplicates, personal_data
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -25,6 +25,27 @@ def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language_id.identify_languages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
+def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 of 100 two-word shingles."""
+    return near_duplicates.find_near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), size=2, percent=80)
+
+
+def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and positions of the personal data in every document."""
+    found = personal_data.find_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    known = list(personal_data.PATTERNS)
+    return found.select(
+        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in known],
+        F.sha2(personal_data.listed(known).cast("binary"), 256).alias("base_sha256"),
+        personal_data.listed(personal_data.KINDS).alias("spans"))
+
+
+def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A mixture as large as the corpus in which sources are as even as two repeats allow."""
+    mixed = mixing.mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return mixed.select("doc_id", "source", "n_tokens", "epoch", "turn", "weight")
+
+
 def encode_and_decode(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token count and digests of ids and decoded text of every document."""
     definition = bpe.read_definition(vocabulary_path(vocabulary))
