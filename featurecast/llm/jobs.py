@@ -12,7 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurecast.llm import bpe, language_id, mixing, near_duplicates, personal_data
+from featurecast.llm import (
+    bpe,
+    embedding_duplicates,
+    language_id,
+    main_text,
+    mixing,
+    near_duplicates,
+    personal_data,
+    repeated_passages,
+    token_files,
+    vector_search,
+)
+from featurecast.session import new_output_dir
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -54,3 +66,33 @@ def encode_and_decode(spark: SparkSession, sf_dir: str, vocabulary: str | None =
     return coded.select(
         "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
+
+
+def write_and_read_token_ids(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from the files written."""
+    path = new_output_dir(spark, "token_files")
+    definition = bpe.read_definition(vocabulary_path(vocabulary))
+    token_files.write_token_files(spark.read.parquet(f"{sf_dir}/documents.parquet"), path, definition)
+    return token_files.read_token_files(spark, path)
+
+
+def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Article text of every web page and its length."""
+    found = main_text.extract_main_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def group_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of vectors with equal label and a cosine of at least 0.93."""
+    return embedding_duplicates.group_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def search_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return vector_search.search(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without passages that an earlier document has."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return repeated_passages.remove_repeated_passages(docs)

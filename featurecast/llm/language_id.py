@@ -104,7 +104,7 @@ def _count_vectors(bits: int):
     return F.pandas_udf(counted, "binary")
 
 
-def train(labelled: DataFrame, sample_rows: int = 3000, bits: int = 12, ridge: float = 1e-5) -> LanguageModel:
+def train(labelled: DataFrame, sample_rows: int = 2000, bits: int = 12, ridge: float = 1e-5) -> LanguageModel:
     """Fit the bit classifiers on rows of (text, lang).
 
     At most about ``sample_rows`` rows are used, the same number for each
@@ -128,17 +128,19 @@ def train(labelled: DataFrame, sample_rows: int = 3000, bits: int = 12, ridge: f
     sample = sample.sort_values(["lang", "counts"]).reset_index(drop=True)
     languages = sorted(set(sample["lang"]))
     codes = codewords(len(languages))
-    x = np.stack([np.frombuffer(c, np.float32) for c in sample["counts"]]).astype(float)
+    x = np.frombuffer(b"".join(sample.pop("counts")), np.float32).reshape(len(sample), -1)
     label = sample["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy()
     target = codes[label]
     weight = (len(label) / len(languages) / np.bincount(label, minlength=len(languages)))[label]
 
     def fit(use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        w = weight[use] / weight[use].sum()
-        mean, goal = w @ x[use], w @ target[use]
+        w = (weight[use] / weight[use].sum()).astype(np.float32)
+        a = x[use]
+        mean, goal = w @ a, w @ target[use]
         root = np.sqrt(w)[:, None]
-        a, y = root * (x[use] - mean), root * (target[use] - goal)
-        solved = a.T @ np.linalg.solve(a @ a.T + ridge * np.eye(len(a)), y)
+        a -= mean
+        a *= root
+        solved = a.T @ np.linalg.solve((a @ a.T).astype(float) + ridge * np.eye(len(a)), root * (target[use] - goal))
         return solved, goal - mean @ solved
 
     check = np.arange(len(label)) % 5 == 0
@@ -188,7 +190,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def identify_languages(docs: DataFrame, sample_rows: int = 3000) -> DataFrame:
+def identify_languages(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
     """Predict the language of every document from the labels of four fifths of them.
 
     ``docs`` needs doc_id, text and lang; other columns are ignored. Returns one
