@@ -3,14 +3,14 @@
 A document's words give a set of shingles, and the set a short signature: its
 smallest hash under each of ``COORDINATES`` hash functions. Documents are posted
 under every (coordinate, value) pair of their signature. Two sets of similarity
-0.8 agree in fewer than ``MATCHES`` coordinates about three times in a million,
+0.8 agree in fewer than ``MATCHES`` coordinates less than once in 100,000 cases,
 so a document is only looked up under the rarest ``COORDINATES - MATCHES + 1``
 of its pairs, and documents that share too few pairs with any other are skipped.
 Candidates that agree in enough coordinates are confirmed on their full sets.
 
 Documents with equal sets are one node throughout. Large groups are never
-expanded into pairs: members are first compared with a few leaders of their
-postings, and afterwards only documents that are still in different groups are
+expanded into pairs: members are first compared with leaders of their ``LED``
+rarest postings, and afterwards only documents that are still in different groups are
 compared with each other.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from featurecast.llm.components import connected
 from featurecast.llm.tables import store
 
-COORDINATES, MATCHES = 16, 5
+COORDINATES, MATCHES, LED = 24, 10, 8
 
 
 class WordHashes(dict):
@@ -66,9 +66,10 @@ def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> list[int]:
-    """Smallest 32-bit hash of the set under each coordinate's function."""
+    """Smallest 32-bit hash of the set under each coordinate's function, as signed numbers."""
     seeds = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64))
-    return [int((((shingles ^ seed) * (seed | np.uint64(1))) >> np.uint64(32)).min()) for seed in seeds]
+    least = [(((shingles ^ seed) * (seed | np.uint64(1))) >> np.uint64(32)).min() for seed in seeds]
+    return np.array(least, np.uint64).astype(np.uint32).view(np.int32).tolist()
 
 
 def described(text: Column, size: int) -> Column:
@@ -84,7 +85,7 @@ def described(text: Column, size: int) -> Column:
                                  signature(s) if len(s) else None) for s in sets],
                                columns=["n_shingles", "content", "signature"])
 
-    return F.pandas_udf(describe, "n_shingles long, content binary, signature array<long>")(text)
+    return F.pandas_udf(describe, "n_shingles long, content binary, signature array<int>")(text)
 
 
 def shingles_of(text: Column, size: int) -> Column:
@@ -100,26 +101,34 @@ def _matches(first: str, second: str) -> Column:
     return F.aggregate(F.zip_with(first, second, lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
 
 
-def _could_match(percent: int) -> Column:
-    """Signatures agree often enough, and sizes allow the similarity."""
-    return ((_matches("signature", "other_signature") >= MATCHES)
-            & (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent))
+def plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those (content, other) pairs that agree in enough coordinates and whose sizes allow the similarity."""
+    own = nodes.select("content", "n", "signature")
+    other = own.toDF("other", "other_n", "other_signature")
+    matches = _matches("signature", "other_signature")
+    sizes = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
+    return (pairs.join(own, "content").join(other, "other").where(sizes & (matches >= MATCHES))
+            .select("content", "other", matches.alias("matches")))
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those (content, other) pairs whose full sets are similar enough."""
-    pairs = store(pairs, "candidates")
-    needed = pairs.select("content").union(pairs.select("other")).distinct()
-    rows = nodes.join(needed, "content", "left_semi").select("content", "row_key")
-    sets = store(texts.join(rows, "row_key").dropDuplicates(["content"])
-                 .select("content", shingles_of(F.col("text"), size).alias("shingles")), "shingles")
-    others = sets.select(F.col("content").alias("other"), F.col("shingles").alias("other_shingles"))
+    others = sets.toDF("other", "other_shingles")
     common = F.size(F.array_intersect("shingles", "other_shingles"))
     union = F.size("shingles") + F.size("other_shingles") - common
     return (pairs.join(sets, "content").join(others, "other")
             .where(100 * common >= percent * union).select("content", "other"))
 
 
+def in_groups(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Postings with each document's group, where more than one group is posted."""
+    placed = (postings.join(groups.withColumnRenamed("node", "content"), "content", "left")
+              .select("posting", "at", "content", F.coalesce("root", "content").alias("root")))
+    several = (placed.groupBy("posting").agg(F.min("root").alias("least"), F.max("root").alias("greatest"))
+               .where("least != greatest").select("posting"))
+    return store(placed.join(several, "posting"), "grouped_postings")
+
+
 def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have at least ``percent`` of their union in common.
 
@@ -138,37 +147,48 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
         F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n"),
         F.first("signature").alias("signature")), "nodes")
 
-    postings = nodes.select("content", F.posexplode("signature").alias("at", "value")).select(
+    # Sets so small that one more shingle breaks the similarity only equal each other.
+    postings = nodes.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select(
+        "content", F.posexplode("signature").alias("at", "value")).select(
         "content", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("value")).alias("posting"))
     shared = postings.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1")
-    rarest = F.slice(F.array_sort(F.collect_list(F.struct("length", "posting"))), 1,
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct("length", "posting"))), F.lit(1),
                      F.greatest(F.count("*") - (MATCHES - 1), F.lit(0)).cast("int"))
-    looked_up = (postings.join(shared, "posting").groupBy("content").agg(rarest.alias("rarest"))
-                 .where(F.size("rarest") > 0).join(nodes, "content")
-                 .select("content", "n", "signature", F.explode("rarest.posting").alias("posting")))
-    looked_up = store(looked_up, "postings")
-
-    leaders = looked_up.groupBy("posting").agg(F.min(F.struct(
-        F.xxhash64("content", F.shiftright("posting", 32)).alias("turn"), "content", "n", "signature")).alias("leader"))
-    led = (looked_up.join(leaders, "posting").where("content != leader.content")
-           .select("content", "n", "signature", F.col("leader.content").alias("other"),
-                   F.col("leader.n").alias("other_n"), F.col("leader.signature").alias("other_signature"))
-           .where(_could_match(percent))
-           .groupBy("content").agg(F.slice(F.sort_array(F.collect_set(F.struct(
-               _matches("signature", "other_signature").alias("matches"), "other")), asc=False), 1, 2).alias("best"))
-           .select("content", F.explode("best.other").alias("other")))
-    links = confirmed(led, texts, nodes, size, percent)
-    groups = connected(links)
-
-    grouped = store(looked_up.join(groups.withColumnRenamed("node", "content"), "content", "left")
-                    .withColumn("root", F.coalesce("root", "content")), "grouped_postings")
-    met = grouped.select("posting", "root").distinct()
-    apart = met.join(met.withColumnRenamed("root", "other_root"), "posting").where("root < other_root")
-    other = grouped.select("posting", F.col("root").alias("other_root"), F.col("content").alias("other"),
-                           F.col("n").alias("other_n"), F.col("signature").alias("other_signature"))
-    rest = (apart.join(grouped, ["posting", "root"]).join(other, ["posting", "other_root"])
-            .where(_could_match(percent)).select("content", "other").distinct())
-    links = confirmed(rest, texts, nodes, size, percent)
+    looked_up = store(postings.join(shared, "posting").groupBy("content").agg(rarest.alias("rarest"))
+                      .select("content", F.posexplode("rarest.posting").alias("at", "posting")), "postings")
+
+    rows_needed = nodes.join(looked_up.select("content").distinct(), "content", "left_semi").select("content", "row_key")
+    sets = store(texts.join(rows_needed, "row_key").dropDuplicates(["content"])
+                 .select("content", shingles_of(F.col("text"), size).alias("shingles")), "shingles")
+
+    # Each posting has a leader of its own, so that members of a large group meet several. This is
+    # repeated with new leaders as long as it joins a fair share of the groups that still meet.
+    groups = nodes.select(F.col("content").alias("node"), F.col("content").alias("root")).limit(0)
+    apart, turn = in_groups(looked_up, groups), 0
+    while True:
+        meeting = apart.select("root").distinct().count()
+        leader = F.min(F.struct(F.xxhash64("content", "posting", F.lit(turn)).alias("turn"), "content", "root"))
+        leaders = apart.groupBy("posting").agg(leader.alias("leader"))
+        led = (apart.where(F.col("at") < LED).join(leaders, "posting").where("root != leader.root")
+               .select("content", F.col("leader.content").alias("other")).distinct())
+        best = F.slice(F.sort_array(F.collect_list(F.struct("matches", "other")), asc=False), 1, 2)
+        led = (plausible(led, nodes, percent).groupBy("content").agg(best.alias("best"))
+               .select("content", F.explode("best.other").alias("other")))
+        links = store(confirmed(led, sets, percent), "links")
+        if links.isEmpty():
+            break
+        groups = connected(groups.toDF("content", "other").unionByName(links))
+        apart, turn = in_groups(looked_up, groups), turn + 1
+        if apart.select("root").distinct().count() > 0.9 * meeting:
+            break
+
+    # What is still apart but shares a posting is compared in full.
+    met = apart.select("posting", "root").distinct()
+    between = met.join(met.withColumnRenamed("root", "other_root"), "posting").where("root < other_root")
+    other = apart.select("posting", F.col("content").alias("other"), F.col("root").alias("other_root"))
+    rest = (between.join(apart, ["posting", "root"]).join(other, ["posting", "other_root"])
+            .select("content", "other").distinct())
+    links = confirmed(plausible(rest, nodes, percent).select("content", "other"), sets, percent)
     groups = connected(groups.toDF("content", "other").unionByName(links))
 
     named = (nodes.select("content", "doc_id").join(groups.withColumnRenamed("node", "content"), "content", "left")
