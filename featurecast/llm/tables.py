@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from featurecast.session import new_output_dir
 
@@ -17,8 +16,3 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def hot_safe_min(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Smallest ``value`` per key; map-side aggregation keeps hot keys small."""
-    return df.groupBy(*keys).agg(F.min(value).alias(value))
