@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurecast.sources.tables import read_if_there
 from featurecast.operators.metrics import keep_checkpoints
 from featurecast.operators.model import (
     Weights,
@@ -218,11 +219,9 @@ def train_regressor(fit_rows: DataFrame, val_rows: DataFrame, features: list[str
     start = 1
     w = None
     if resume:
-        try:
-            done = (spark.read.parquet(history_dir)
-                    .select("epoch", "loss", "mae", "val_loss", "val_mae").orderBy("epoch").collect())
-        except Exception:
-            done = []
+        saved = read_if_there(spark, history_dir)
+        done = [] if saved is None else (
+            saved.select("epoch", "loss", "mae", "val_loss", "val_mae").orderBy("epoch").collect())
         if done:
             history = [tuple(r) for r in done]
             start = history[-1][0] + 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,3 +25,13 @@ def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True
     sep = "" if folder.endswith("/") else "/"
     df = spark.read.parquet(f"{folder}{sep}{name}.parquet")
     return balanced(df) if balance else df
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at path, or None if no such path exists; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from featurecast.sources.tables import read_if_there
 from featurecast.functions.cells import read_target
 from featurecast.operators.cleaning import LABEL
 from featurecast.operators.encoding import EncoderState, encode
@@ -77,13 +78,16 @@ def score_requests(stream: DataFrame, state: EncoderState, weights: Weights, out
 
 def current_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The latest complete version of a versioned table written by `upsert_requests`."""
-    try:
-        versions = spark.read.parquet(f"{table_dir}/_versions").agg(F.max("version")).collect()[0][0]
-    except Exception:
-        return None
-    if versions is None:
+    return _version_before(spark, table_dir, None)
+
+
+def _version_before(spark: SparkSession, table_dir: str, batch_id: int | None) -> DataFrame | None:
+    """The latest complete version, or the latest before a batch; None only if there is none yet."""
+    done = read_if_there(spark, f"{table_dir}/_versions")
+    if done is None:
         return None
-    return spark.read.parquet(f"{table_dir}/version={versions}")
+    last = done.filter(F.lit(batch_id is None) | (F.col("version") < F.lit(batch_id))).agg(F.max("version")).first()[0]
+    return None if last is None else spark.read.parquet(f"{table_dir}/version={last}")
 
 
 def upsert_requests(stream: DataFrame, table_dir: str, checkpoint_dir: str, key: str = "request_id",
@@ -96,14 +100,7 @@ def upsert_requests(stream: DataFrame, table_dir: str, checkpoint_dir: str, key:
     spark = stream.sparkSession
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = None
-        try:
-            done = spark.read.parquet(f"{table_dir}/_versions").filter(F.col("version") < batch_id)
-            last = done.agg(F.max("version")).collect()[0][0]
-            if last is not None:
-                previous = spark.read.parquet(f"{table_dir}/version={last}")
-        except Exception:
-            previous = None
+        previous = _version_before(spark, table_dir, batch_id)
         combined = batch if previous is None else previous.select(*batch.columns).unionByName(batch)
         latest_revisions(combined, key, revision).write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
         (spark.createDataFrame([(batch_id,)], "version long").write.mode("overwrite")

@@ -27,3 +27,10 @@ def test_tab_file_binds_by_name(spark):
     rows = ["c\ta", "p\t1", "\t2", "NULL\t 3 "]
     got = bind_columns(parse_lines(_lines(spark, "g.tsv", rows)), ["a", "b", "c"])
     assert {tuple(r)[1:] for r in got.collect()} == {(1, "1", None, "p"), (2, "2", None, None), (3, " 3 ", None, None)}
+
+
+def test_very_long_quoted_cell(spark):
+    cell = 'long "text", ' * 8000
+    quoted = cell.replace('"', '""')
+    got = bind_columns(parse_lines(_lines(spark, "f.csv", ["a,b", f'1,"{quoted}"'])), ["a", "b"]).collect()
+    assert [(r["a"], r["b"]) for r in got] == [("1", cell)]

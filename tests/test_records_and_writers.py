@@ -1,5 +1,6 @@
 """Record merges against brute force, and text-preserving delimited writes."""
 
+import pytest
 
 from featurecast.operators.records import collapse_copies, latest_revisions, merge_revisions
 from featurecast.sources.writers import read_csv, write_csv
@@ -40,3 +41,13 @@ def test_text_survives_csv(spark, tmp_path):
         write_csv(df, path, delimiter=delim)
         back = read_csv(spark, path, "k long, t string", delim)
         assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_only_a_missing_table_reads_as_none(spark, tmp_path):
+    from featurecast.sources.tables import read_if_there
+
+    assert read_if_there(spark, str(tmp_path / "nothing")) is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        read_if_there(spark, str(tmp_path / "broken"))
