@@ -99,10 +99,6 @@ def read_number(c: str | Column) -> Column:
     return F.when(F.translate(t, NUMBER_CHARS, "") == "", t.try_cast("double"))
 
 
-def is_finite(x: Column) -> Column:
-    return x.isNotNull() & (F.abs(x) < F.lit(float("inf")))
-
-
 def read_target(c: str | Column) -> Column:
     """Target text trimmed and read as a double when it is a finite decimal number."""
     x = read_number(c)

@@ -14,19 +14,21 @@ def regression_metrics(scored: DataFrame, group_col: str | None, label_col: str
     return scored.groupBy(group_col).agg(*aggs) if group_col else scored.agg(*aggs)
 
 
-def keep_checkpoints(val_losses: list[tuple[int, float]], period: int = 2) -> list[tuple[int, float, bool, bool]]:
+def keep_checkpoints(val_losses: list[tuple[int, float | None]],
+                     period: int = 2) -> list[tuple[int, float | None, bool, bool]]:
     """(epoch, val_loss, checked, kept) for a run's epochs.
 
     Every `period`-th epoch is checked; a checked epoch is kept when its loss
     is strictly below that of every earlier checked epoch (the first is kept).
+    An epoch without a loss is never kept.
     """
     out, best = [], None
-    for epoch, loss in sorted(val_losses):
+    for epoch, loss in sorted(val_losses, key=lambda x: x[0]):
         checked = epoch % period == 0
-        kept = checked and (best is None or loss < best)
-        if checked:
+        kept = checked and loss is not None and (best is None or loss < best)
+        if checked and loss is not None:
             best = loss if best is None else min(best, loss)
-        out.append((int(epoch), float(loss), checked, kept))
+        out.append((int(epoch), None if loss is None else float(loss), checked, kept))
     return out
 
 
@@ -40,4 +42,4 @@ def checkpoint_selection(losses: DataFrame, period: int = 2) -> DataFrame:
     w = Window.orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.min(F.when(checked, F.col("val_loss"))).over(w)
     return losses.select("epoch", "val_loss", checked.alias("checked"),
-                         (checked & (prior.isNull() | (F.col("val_loss") < prior))).alias("kept"))
+                         (checked & F.col("val_loss").isNotNull() & (prior.isNull() | (F.col("val_loss") < prior))).alias("kept"))

@@ -117,7 +117,11 @@ def init_weights(features: list[str], cardinalities: list[int], dim_embed: int,
 
 def collect_weights(weights: DataFrame, features: list[str], cardinalities: list[int],
                     limit_bytes: int = MAX_MODEL_BYTES) -> Weights:
-    """Gather a weights table into arrays, after checking the model's size."""
+    """Gather a weights table into arrays, after checking the model's size.
+
+    The table must hold exactly the rows and widths that the features and their
+    cardinalities call for; a model fitted to another layout raises ValueError.
+    """
     dims = weights.filter(F.col("tensor") == "hidden_bias").select(F.size("vector").alias("h")).collect()
     first = weights.filter(F.col("tensor") == f"embed_{features[0]}").select(F.size("vector").alias("e")).limit(1)
     e = first.collect()
@@ -133,14 +137,15 @@ def collect_weights(weights: DataFrame, features: list[str], cardinalities: list
     row_ids = table.column("row_id").to_numpy()
 
     def mat(t, rows, cols):
-        out = np.zeros((rows, cols))
-        sel = np.flatnonzero((names == t) & (row_ids >= 0) & (row_ids < rows))
-        if len(sel):
-            width = min(cols, int(lengths[sel].min()))
-            idx = starts[sel][:, None] + np.arange(width)[None, :]
-            out[row_ids[sel], :width] = flat[idx]
-        return out
-
+        at = np.flatnonzero(names == t)
+        at = at[np.argsort(row_ids[at], kind="stable")]
+        if not np.array_equal(row_ids[at], np.arange(rows)) or not (lengths[at] == cols).all():
+            raise ValueError(f"weights of {t!r} do not match the feature layout: {rows} rows of {cols} values expected")
+        return flat[starts[at][:, None] + np.arange(cols)[None, :]]
+
+    unknown = set(names) - {f"embed_{f}" for f in features} - {"hidden", "hidden_bias", "output", "output_bias"}
+    if unknown:
+        raise ValueError(f"weights for features that the layout lacks: {sorted(unknown)}")
     embed = [mat(f"embed_{f}", c, dim_embed) for f, c in zip(features, cardinalities)]
     hidden = mat("hidden", len(features) * dim_embed, dim_hidden)
     hb = mat("hidden_bias", 1, dim_hidden)[0]
@@ -150,12 +155,12 @@ def collect_weights(weights: DataFrame, features: list[str], cardinalities: list
 
 
 def concat_embeddings(w: Weights, ids: np.ndarray) -> np.ndarray:
-    """(n, F*E) concatenated embeddings of an (n, F) id matrix; ids outside a table read as 0."""
+    """(n, F*E) concatenated embeddings of an (n, F) id matrix; an id outside its table raises ValueError."""
     parts = []
-    for j, table in enumerate(w.embed):
-        col = ids[:, j]
-        ok = (col >= 0) & (col < table.shape[0])
-        parts.append(np.where(ok[:, None], table[np.clip(col, 0, table.shape[0] - 1)], 0.0))
+    for feature, table, col in zip(w.features, w.embed, ids.T):
+        if len(col) and (col.min() < 0 or col.max() >= len(table)):
+            raise ValueError(f"{feature} has ids outside 0 to {len(table) - 1}")
+        parts.append(table[col])
     return np.concatenate(parts, axis=1)
 
 

@@ -5,12 +5,14 @@ rows (a shard, reshuffled by a seeded hash each epoch) runs mini-batch Adam
 in NumPy over its rows, streaming Arrow batches, with dropout 0.5 on the
 hidden layer. Shards emit the change they made to each weight row they
 touched, weighted by their row count; Spark sums those per weight row, so the
-driver receives one averaged update no larger than the model, whose size is
-checked before training starts (local SGD with model averaging).
+driver receives one update no larger than the model, whose size is checked
+before training starts (local SGD with model averaging). A weight row moves by
+the average over the shards that touched it, so that a rare id learns as much
+with many shards as with few.
 
 Every epoch's weights are written to a table partitioned by epoch, with the
 per-epoch history (training loss and MAE with dropout, validation loss and
-MAE without), so that a stopped run resumes from its last completed epoch.
+MAE without, null if there are no validation rows), so that a stopped run resumes from its last completed epoch.
 """
 
 from __future__ import annotations
@@ -119,7 +121,7 @@ def _train_step(w: Weights, opt: _Adam, ids: np.ndarray, y: np.ndarray, dropout:
     e = w.embed[0].shape[1] if w.embed else 0
     emb_grads = []
     for j, table in enumerate(w.embed):
-        col = np.clip(ids[:, j], 0, table.shape[0] - 1)
+        col = ids[:, j]
         rows, inv = np.unique(col, return_inverse=True)
         part = dx[:, j * e:(j + 1) * e]
         g = np.empty((len(rows), e))
@@ -166,35 +168,20 @@ def _shard_update(base: Weights, batches, batch_size: int, lr: float, dropout: f
         flush(pend_ids[0], pend_y[0])
     if n == 0:
         return
-    rows = []
-    for j, f in enumerate(w.features):
-        changed = np.flatnonzero(touched[j])
-        deltas = w.embed[j][changed] - base.embed[j][changed]
-        rows += [(f"embed_{f}", int(r), d.tolist(), float(n)) for r, d in zip(changed, deltas)]
-    for i in range(w.hidden.shape[0]):
-        rows.append(("hidden", i, (w.hidden[i] - base.hidden[i]).tolist(), float(n)))
-    rows.append(("hidden_bias", 0, (w.hidden_bias - base.hidden_bias).tolist(), float(n)))
-    for i in range(w.output.shape[0]):
-        rows.append(("output", i, (w.output[i] - base.output[i]).tolist(), float(n)))
-    rows.append(("output_bias", 0, (w.output_bias - base.output_bias).tolist(), float(n)))
-    rows.append(("__metrics__", 0, [sse, sae, float(n)], 1.0))
-    yield pd.DataFrame(rows, columns=["tensor", "row_id", "vector", "weight"])
-
-
-def _apply_update(w: Weights, update: pd.DataFrame, total: float) -> None:
-    index = {f"embed_{f}": j for j, f in enumerate(w.features)}
-    for t, r, vec in zip(update["tensor"], update["row_id"], update["vector"]):
-        d = np.asarray(vec) / total
-        if t in index:
-            w.embed[index[t]][r] += d
-        elif t == "hidden":
-            w.hidden[r] += d
-        elif t == "hidden_bias":
-            w.hidden_bias += d
-        elif t == "output":
-            w.output[r] += d
-        elif t == "output_bias":
-            w.output_bias += d
+    before = dict(base.tensors())
+    kept = {f"embed_{f}": np.flatnonzero(t) for f, t in zip(w.features, touched)}
+    for name, after in w.tensors():
+        rows = kept.get(name, np.arange(len(after)))
+        yield pd.DataFrame({"tensor": name, "row_id": rows, "vector": list(after[rows] - before[name][rows]),
+                            "weight": float(n)})
+    yield pd.DataFrame({"tensor": ["__metrics__"], "row_id": [0], "vector": [[sse, sae, float(n)]], "weight": [1.0]})
+
+
+def _apply_update(w: Weights, update: pd.DataFrame) -> None:
+    """Add to each weight row its summed changes over the rows of the shards that made them."""
+    tensors = dict(w.tensors())
+    for name, part in update.groupby("tensor"):
+        tensors[name][part["row_id"].to_numpy()] += np.stack(part["vector"]) / part["weight"].to_numpy()[:, None]
 
 
 def regression_error(scored: DataFrame, label_col: str = "label", outcome_col: str = "outcome") -> tuple:
@@ -238,10 +225,9 @@ def train_regressor(fit_rows: DataFrame, val_rows: DataFrame, features: list[str
     for epoch in range(start, cfg.epochs + 1):
         h = seeded_hash(cfg.seed, F.lit(epoch), F.col(key_col))
         shuffled = (base_rows.withColumn("_h", h)
-                    .withColumn("_shard", F.pmod(F.col("_h"), F.lit(shards)))
                     .withColumn("_round", F.pmod(seeded_hash(cfg.seed + 1, F.lit(epoch), F.col(key_col)),
                                                  F.lit(cfg.rounds_per_epoch)))
-                    .repartition(shards, "_shard")
+                    .repartition(shards, "_h")
                     .sortWithinPartitions("_round", "_h")
                     .persist())
         sse = sae = cnt = 0.0
@@ -267,13 +253,11 @@ def train_regressor(fit_rows: DataFrame, val_rows: DataFrame, features: list[str
                 continue
             sse_r, sae_r, n_r = np.asarray(metrics["vector"].iloc[0], dtype=np.float64)
             sse, sae, cnt = sse + sse_r, sae + sae_r, cnt + n_r
-            total = n_r
-            _apply_update(w, update[update["tensor"] != "__metrics__"], total)
+            _apply_update(w, update[update["tensor"] != "__metrics__"])
         shuffled.unpersist()
 
         val_mse, val_mae, _ = regression_error(score(val_rows, w, ["label"]))
-        row = (int(epoch), float(sse / max(cnt, 1)), float(sae / max(cnt, 1)), float(val_mse or 0.0),
-               float(val_mae or 0.0))
+        row = (int(epoch), float(sse / max(cnt, 1)), float(sae / max(cnt, 1)), val_mse, val_mae)
         history.append(row)
         save_weights(w.to_df(spark).withColumn("epoch", F.lit(epoch)), weights_dir)
         (spark.createDataFrame([row], HISTORY_SCHEMA).write.option("partitionOverwriteMode", "dynamic")

@@ -242,7 +242,7 @@ def encoder_state_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     path = new_output_dir(spark, "encoder_state")
     save_state(fitted.state, path)
     fresh = spark.newSession()
-    loaded = load_state(fresh, path, fitted.spec.settings)
+    loaded = load_state(fresh, path)
     return state_entries(loaded)
 
 

@@ -18,6 +18,7 @@ from featurecast.sources.delimited import (
     cell,
     cells_long,
     delimiter_name,
+    file_headers,
     kept_lines,
     long_lines,
     padded_cells,
@@ -110,7 +111,10 @@ def draft_spec_from_export(spark: SparkSession, tables: str, target: str = "quan
 
 
 def export_file_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Per export file: delimiter, header width, and lines kept, padded, dropped, blank or repeated."""
+    """Per export file: delimiter, header width, and lines kept, padded, dropped, blank or repeated.
+
+    A file with nothing but a header has its row too, with zero lines.
+    """
     lines = read_table(spark, tables, EXPORTS)
     parsed = parse_lines(lines)
     # A kept line repeats when the physical line before it has the same text.
@@ -118,13 +122,14 @@ def export_file_report(spark: SparkSession, tables: str) -> DataFrame:
     flagged = parsed.join(prev, ["file_name", "line_no"], "left")
     kept = ~F.col("blank") & ~F.col("long")
     report = flagged.groupBy("file_name").agg(
-        F.first("n_columns").alias("n_columns"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if("blank").alias("n_blank"),
         F.count_if("long").alias("n_long"),
         F.count_if("short").alias("n_short"),
         F.count_if(kept).alias("n_kept"),
         F.count_if(kept & (F.col("line") == F.col("_prev"))).alias("n_repeated"))
+    counts = [c for c in report.columns if c != "file_name"]
+    report = file_headers(lines).join(report, "file_name", "left").fillna(0, counts)
     return report.select("file_name", delimiter_name(F.col("file_name")).alias("delimiter"),
                          F.col("n_columns").cast("int"), "n_lines", "n_blank", "n_long", "n_short", "n_kept",
                          "n_repeated")

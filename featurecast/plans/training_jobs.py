@@ -3,8 +3,11 @@
 Training: validate the spec, set aside bad rows, fit the encoders on all kept
 sales rows, hold out the tail in line order, take one seeded fifth of the
 rest for validation, train, snapshot, and score the holdout. Everything a
-later prediction needs (spec, encoder state, layout, weights per epoch,
-history, snapshots) is written as tables under the run folder.
+later prediction or a resumed run needs (spec and settings, encoder state,
+layout, encoded rows with their side and fold, weights per epoch, history,
+snapshots) is written as tables under the run folder. ``score_saved_run``
+predicts from such a folder alone. The prediction jobs use the latest finished
+run over the same tables and train only when there is none.
 """
 
 from __future__ import annotations
@@ -16,13 +19,13 @@ from pyspark.sql import functions as F
 
 from featurecast.operators.cleaning import LABEL, kept_rows, quarantined_rows
 from featurecast.operators.encoding import EncoderState, encode, fit_encoders
-from featurecast.operators.model import collect_weights, model_size, score
+from featurecast.operators.model import collect_weights, score
 from featurecast.operators.splits import epoch_batches as epoch_batch_rows, holdout_sides, kfold_assign
 from featurecast.operators.training import TrainConfig, TrainingStopped, TrainResult, train_regressor
 from featurecast.plans.encoding_jobs import REQUEST_KEYS, REQUESTS, SALES, spec_for
-from featurecast.session import cut_lineage, new_output_dir
+from featurecast.session import checkpoint_root, cut_lineage, new_output_dir
 from featurecast.sources.state_store import load_state, load_weights, save_state
-from featurecast.sources.tables import read_table
+from featurecast.sources.tables import read_if_there, read_table
 from featurecast.sources.writers import write_csv
 from featurecast.spec import FeatureSpec
 
@@ -38,6 +41,7 @@ class Prepared:
 
 def prepare(spark: SparkSession, tables: str, config_id: int, sales: DataFrame | None = None,
             run_dir: str | None = None) -> Prepared:
+    """Check, encode and split the sales rows; a run folder gets the result and the rows set aside."""
     spec = spec_for(spark, tables, config_id)
     sales = sales if sales is not None else read_table(spark, tables, SALES)
     spec.check(sales.columns)
@@ -50,8 +54,20 @@ def prepare(spark: SparkSession, tables: str, config_id: int, sales: DataFrame |
     sided = cut_lineage(sided)
     train = sided.filter(F.col("side") == "train")
     folds = kfold_assign(train.select("line_no"), "line_no", k=5, seed=1)
-    rows = cut_lineage(sided.join(folds, "line_no", "left"))
-    return Prepared(spec, state, rows)
+    rows = sided.join(folds, "line_no", "left")
+    if not run_dir:
+        return Prepared(spec, state, cut_lineage(rows))
+    save_state(state, f"{run_dir}/state")
+    return Prepared(spec, state, spark.read.parquet(_save(rows, f"{run_dir}/rows")))
+
+
+def load_prepared(spark: SparkSession, run_dir: str) -> Prepared | None:
+    """What `prepare` saved in a run folder, or None if it did not finish there."""
+    rows = read_if_there(spark, f"{run_dir}/rows")
+    if rows is None:
+        return None
+    state = load_state(spark, f"{run_dir}/state")
+    return Prepared(state.spec, state, rows)
 
 
 def train_config(spec: FeatureSpec, **overrides) -> TrainConfig:
@@ -73,10 +89,13 @@ class TrainingRun:
 def run_training(spark: SparkSession, tables: str, config_id: int, sales: DataFrame | None = None,
                  run_dir: str | None = None, resume: bool = False, stop_after_epoch: int | None = None,
                  **overrides) -> TrainingRun:
-    """The whole training job; see the module docstring. Returns the scored holdout too."""
+    """The whole training job; see the module docstring. Returns the scored holdout too.
+
+    A resumed run goes on with the encoders, holdout and folds that it saved,
+    whatever was added to the sales table since.
+    """
     run_dir = run_dir or new_output_dir(spark, f"train_config{config_id}")
-    prep = prepare(spark, tables, config_id, sales, run_dir)
-    save_state(prep.state, f"{run_dir}/state")
+    prep = (load_prepared(spark, run_dir) if resume else None) or prepare(spark, tables, config_id, sales, run_dir)
     cfg = train_config(prep.spec, **overrides)
     layout = prep.state.layout()
     features = [r[1] for r in layout]
@@ -88,8 +107,25 @@ def run_training(spark: SparkSession, tables: str, config_id: int, sales: DataFr
     holdout = prep.rows.filter(F.col("side") == "holdout").select("line_no", "label", "features")
     scored = score(holdout, result.weights, ["line_no", "label"]).select(
         "line_no", F.col("label").alias("quantity"), "outcome")
+    scored = spark.read.parquet(_save(scored, f"{run_dir}/holdout"))
     write_csv(scored, f"{run_dir}/train_results")
-    return TrainingRun(prep, result, run_dir, spark.read.parquet(_save(scored, f"{run_dir}/holdout")))
+    if sales is None:
+        (spark.createDataFrame([(tables, config_id, run_dir)], "tables string, config_id int, run_dir string")
+         .withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(_finished_runs(spark)))
+    return TrainingRun(prep, result, run_dir, scored)
+
+
+def _finished_runs(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/finished_runs"
+
+
+def trained_run(spark: SparkSession, tables: str, config_id: int = 2) -> str:
+    """Folder of the latest finished run of a spec over these tables; trains one if there is none."""
+    finished = read_if_there(spark, _finished_runs(spark))
+    last = None if finished is None else (
+        finished.filter((F.col("tables") == tables) & (F.col("config_id") == config_id))
+        .agg(F.max_by("run_dir", "finished_at")).first()[0])
+    return last or run_training(spark, tables, config_id).run_dir
 
 
 def _save(df: DataFrame, path: str) -> str:
@@ -156,43 +192,44 @@ def epoch_batches(spark: SparkSession, tables: str) -> DataFrame:
     return epoch_batch_rows(fit, "line_no", spec.settings.epochs, spec.settings.batch_size, seed=1)
 
 
-def _requests_scored(spark: SparkSession, run_dir: str, requests: DataFrame, epoch: int | None) -> DataFrame:
+def score_saved_run(spark: SparkSession, run_dir: str, requests: DataFrame, epoch: int | None = None) -> DataFrame:
+    """Score every distinct request with a run's saved state and weights; the outcomes are also written as CSV.
+
+    Reads nothing but the run folder and the requests. `epoch` picks a
+    snapshot; the default is the last epoch.
+    """
     state = load_state(spark, f"{run_dir}/state")
     layout = state.layout()
-    features = [r[1] for r in layout]
-    cards = [r[4] for r in layout]
     if epoch is None:
-        epoch = max(r["epoch"] for r in spark.read.parquet(f"{run_dir}/history").collect())
-    weights = collect_weights(load_weights(spark, f"{run_dir}/weights", epoch), features, cards)
-    distinct = requests.dropDuplicates(REQUEST_KEYS)
-    encoded = encode(distinct, state, REQUEST_KEYS)
-    scored = score(encoded, weights, REQUEST_KEYS)
+        epoch = spark.read.parquet(f"{run_dir}/history").agg(F.max("epoch")).first()[0]
+    weights = collect_weights(load_weights(spark, f"{run_dir}/weights", epoch), [r[1] for r in layout],
+                              [r[4] for r in layout])
+    encoded = encode(requests.dropDuplicates(REQUEST_KEYS), state, REQUEST_KEYS)
     out = new_output_dir(spark, "pred_results")
-    write_csv(scored, out)
+    scored = spark.read.parquet(_save(score(encoded, weights, REQUEST_KEYS), f"{out}/outcomes"))
+    write_csv(scored, f"{out}/csv")
     return scored
 
 
 def predict_quantity(spark: SparkSession, tables: str) -> DataFrame:
     """Score every distinct request with the saved state and final weights of a spec 2 run."""
-    run = run_training(spark, tables, 2)
-    return _requests_scored(spark, run.run_dir, read_table(spark, tables, REQUESTS), None)
+    return score_saved_run(spark, trained_run(spark, tables), read_table(spark, tables, REQUESTS))
 
 
 def predict_dry_run(spark: SparkSession, tables: str) -> DataFrame:
     """Prediction on the first 200 requests by arrival (requested_at, nulls last)."""
-    run = run_training(spark, tables, 2)
     requests = read_table(spark, tables, REQUESTS)
     head = requests.orderBy(F.col("requested_at").asc_nulls_last(), "request_id", "revision").limit(DRY_RUN_ROWS)
-    return _requests_scored(spark, run.run_dir, head, None)
+    return score_saved_run(spark, trained_run(spark, tables), head)
 
 
 def predict_with_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Score requests with the latest snapshot the training run kept."""
-    run = run_training(spark, tables, 2)
-    if not run.result.snapshot_epochs:
+    run_dir = trained_run(spark, tables)
+    epoch = spark.read.parquet(f"{run_dir}/snapshots").filter("kept").agg(F.max("epoch")).first()[0]
+    if epoch is None:
         raise ValueError("the training run kept no snapshot")
-    return _requests_scored(spark, run.run_dir, read_table(spark, tables, REQUESTS),
-                            max(run.result.snapshot_epochs))
+    return score_saved_run(spark, run_dir, read_table(spark, tables, REQUESTS), epoch)
 
 
 def resume_training_after_stop(spark: SparkSession, tables: str) -> DataFrame:
@@ -209,8 +246,3 @@ def resume_training_after_stop(spark: SparkSession, tables: str) -> DataFrame:
     return (spark.read.parquet(f"{run_dir}/history")
             .select(F.col("epoch").cast("int"), "loss", "mae", "val_loss", "val_mae")
             .withColumn("resumed", F.col("epoch") > F.lit(run.result.resumed_from)).orderBy("epoch"))
-
-
-def model_parameters(cards: list[int], dim_embed: int, dim_hidden: int) -> int:
-    return model_size(cards, dim_embed, dim_hidden)[0]
-

@@ -1,6 +1,6 @@
 """Saving and loading fitted encoder state and model weights as tables.
 
-Encoder state is four small Parquet tables under one folder: the spec, the
+Encoder state is a few small Parquet tables under one folder: the spec, its run settings, the
 category vocabulary, the character vocabulary and the bucket bounds, plus the
 feature layout for readers. Model weights are one table partitioned by epoch,
 so loading a snapshot reads only that epoch's folder.
@@ -8,6 +8,8 @@ so loading a snapshot reads only that epoch's folder.
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from featurecast.spec import FeatureSpec, RunSettings, spec_from_rows
 
 SPEC_SCHEMA = ("target string, position int, column_name string, encoder_type string, "
                "coeff double, max_length int")
+SETTINGS_SCHEMA = ("batch_size int, dim_embed int, dim_hidden int, epochs int, delimiter string, "
+                   "output_dir_name string")
 
 
 def save_state(state: EncoderState, path: str) -> None:
@@ -23,15 +27,17 @@ def save_state(state: EncoderState, path: str) -> None:
     spec = state.spec
     rows = [(spec.target, c.position, c.name, c.encoder_type, c.coeff, c.max_length) for c in spec.columns]
     spark.createDataFrame(rows, SPEC_SCHEMA).write.mode("overwrite").parquet(f"{path}/spec")
+    spark.createDataFrame([astuple(spec.settings)], SETTINGS_SCHEMA).write.mode("overwrite").parquet(f"{path}/settings")
     state.category_vocab.write.mode("overwrite").parquet(f"{path}/category_vocab")
     state.char_vocab_df(spark).write.mode("overwrite").parquet(f"{path}/char_vocab")
     state.bucket_df(spark).write.mode("overwrite").parquet(f"{path}/bucket_bounds")
     state.layout_df(spark).write.mode("overwrite").parquet(f"{path}/feature_layout")
 
 
-def load_state(spark: SparkSession, path: str, settings: RunSettings | None = None) -> EncoderState:
+def load_state(spark: SparkSession, path: str) -> EncoderState:
     spec_rows = [r.asDict() for r in spark.read.parquet(f"{path}/spec").collect()]
     target = spec_rows[0]["target"] if spec_rows else None
+    settings = RunSettings(**spark.read.parquet(f"{path}/settings").first().asDict())
     spec: FeatureSpec = spec_from_rows(target, spec_rows, settings)
     vocab = spark.read.parquet(f"{path}/category_vocab")
     sizes = {r["column_name"]: int(r["count"]) for r in vocab.groupBy("column_name").count().collect()}
@@ -73,7 +79,3 @@ def load_weights(spark: SparkSession, path: str, epoch: int) -> DataFrame:
     """(tensor, row_id, vector) of one saved epoch; the partition filter prunes other epochs."""
     return (spark.read.parquet(path).filter(F.col("epoch") == epoch)
             .select("tensor", "row_id", "vector"))
-
-
-def saved_epochs(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(r["epoch"]) for r in spark.read.parquet(path).select("epoch").distinct().collect())
