@@ -12,15 +12,17 @@ task leaves no partial file, and any storage that Spark reaches will do.
 
 from __future__ import annotations
 
+import functools
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featurecast.llm.bpe import RunEncoder
 from featurecast.llm.tables import store
 from featurecast.llm.word_runs import RunIds
 
@@ -154,6 +156,48 @@ def library_ids(definition: str, width: int):
     return encode
 
 
+class Stems:
+    """Encodes runs that differ only in case or in the signs after them once.
+
+    Holds for vocabularies that lower-case, and that cut words between letters
+    or digits and signs. Runs that may hold a special token stay whole.
+    """
+
+    SIGNS = b"!#$%&)*,.:;?]}"
+
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], limit: int = 600_000):
+        self.encode, self.limit, self.known = encode, limit, {b"": b""}
+
+    @staticmethod
+    def allowed(definition: str) -> bool:
+        rules = json.loads(definition)
+        return (json.dumps(RunEncoder.WORDS) in definition and '"Lowercase"' in json.dumps(rules["normalizer"])
+                and all(t["content"].startswith("<") for t in rules["added_tokens"]))
+
+    def cut(self, run: bytes) -> tuple[bytes, bytes]:
+        """The run's stem, which ends in a Latin letter or digit, and the signs after it."""
+        stem = run.rstrip(self.SIGNS)
+        if b"<" in run or not stem[-1:].isalnum():
+            return run, b""
+        # Accents may combine with small letters alone.
+        return stem.lower() if stem.isascii() else stem, run[len(stem):]
+
+    def __call__(self, runs: list[bytes]) -> list[bytes]:
+        parts = [self.cut(run) for run in runs]
+        if len(self.known) > self.limit:
+            self.known = {b"": b""}
+        new = list({part for pair in parts for part in pair}.difference(self.known))
+        self.known.update(zip(new, self.encode(new)))
+        return [self.known[stem] + self.known[signs] for stem, signs in parts]
+
+
+@functools.lru_cache(maxsize=1)
+def worker_ids(definition: str, width: int) -> RunIds:
+    """Encoder of whole texts, which a worker keeps for its later tasks."""
+    encode = library_ids(definition, width)
+    return RunIds(Stems(encode) if Stems.allowed(definition) else encode)
+
+
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = 2, file_bytes: int = 16 << 20) -> None:
     """Write the ids of every document under ``path``, about ``file_bytes`` of ids a file.
 
@@ -169,7 +213,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
     ranges = docs.repartitionByRange(int(max(1, -(-size // (2 * file_bytes)))), "doc_id", F.xxhash64("text"))
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = RunIds(library_ids(definition, width), limit=300_000), end_id.to_bytes(width, "little")
+        words, end = worker_ids(definition, width), end_id.to_bytes(width, "little")
         keys, parts, held = [], [], 0
 
         def written() -> pd.DataFrame:

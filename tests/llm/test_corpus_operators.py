@@ -166,6 +166,18 @@ def test_token_files_round_trip(spark, definition, tmp_path):
     assert sorted(r["n_tokens"] for r in got) == [1, 2, 2, 3, 4]
 
 
+def test_runs_encoded_by_stem_equal_the_library(definition):
+    from tokenizers import Tokenizer
+
+    library, texts = Tokenizer.from_str(definition), token_files.worker_ids(definition, 2)
+    signs = ["a", "B", "H", "h", "\u0331", "\u0301", "\u00c9", "\u0130", "1", "\u00b2", ".", ",", "'", "'s", "'S", "!", "\u2026",
+             "<", "|", ">", "<|endoftext|>", "<|ENDOFTEXT|>", " ", " ", "\n", "&", "$", "\u4e2d"]
+    rng = random.Random(4)
+    made = ["".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(5000)]
+    for text, ids in zip(made, texts.texts(made)):
+        assert np.frombuffer(ids, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_keyed_ids_find_only_their_keys():
     keys = np.arange(0, 9000, 3)
     part = token_files.segment(keys, np.ones(3000, int), keys.astype("<u2").tobytes(), 2)
