@@ -92,16 +92,29 @@ def scan_ignore_columns(spark: SparkSession, tables: str, ignore=("wish_count",
                        read_number(cell(target)).alias(target))
 
 
+def profile_files(lines: DataFrame) -> DataFrame:
+    """Profile of every header column of every file.
+
+    Columns without any cell, as in a file that is only a header, have zero
+    rows and the type of a column of nulls.
+    """
+    profile = profile_cells(cells_long(parse_lines(lines)), keys=["file_name"])
+    columns = (file_headers(lines).select("file_name", F.posexplode("header").alias("position", "column_name"))
+               .groupBy("file_name", "column_name").agg((F.min("position") + 1).alias("position")))
+    return (columns.join(profile.drop("position"), ["file_name", "column_name"], "left")
+            .fillna("float", ["inferred_type"]).fillna(0, ["n_rows", "n_non_null", "n_null", "n_distinct"]))
+
+
 def scan_inferred(spark: SparkSession, tables: str) -> DataFrame:
     """The inferred type of every column of every export file, with row and null counts."""
-    prof = profile_cells(cells_long(_parsed(spark, tables)), keys=["file_name"])
+    prof = profile_files(read_table(spark, tables, EXPORTS))
     return prof.select("file_name", "column_name", "inferred_type", "n_rows", "n_null")
 
 
 def draft_spec_from_export(spark: SparkSession, tables: str, target: str = "quantity") -> DataFrame:
     """Per export file, an encoder and parameter for every non-target column; drafts are written."""
-    cells = cells_long(_parsed(spark, tables)).filter(F.col("column_name") != target)
-    draft = suggest_from_profile(profile_cells(cells, keys=["file_name"]), keys=["file_name"])
+    profile = profile_files(read_table(spark, tables, EXPORTS)).filter(F.col("column_name") != target)
+    draft = suggest_from_profile(profile, keys=["file_name"])
     out = new_output_dir(spark, "draft_specs")
     settings = [F.lit(v).alias(k) for k, v in DEFAULT_SETTINGS.items()]
     (draft.select("*", F.lit(target).alias("target_column"), *settings)

@@ -12,6 +12,7 @@ run over the same tables and train only when there is none.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from featurecast.operators.cleaning import LABEL, kept_rows, quarantined_rows
 from featurecast.operators.encoding import EncoderState, encode, fit_encoders
-from featurecast.operators.model import collect_weights, score
+from featurecast.operators.model import check_model_size, collect_weights, score
 from featurecast.operators.splits import epoch_batches as epoch_batch_rows, holdout_sides, kfold_assign
 from featurecast.operators.training import TrainConfig, TrainingStopped, TrainResult, train_regressor
 from featurecast.plans.encoding_jobs import REQUEST_KEYS, REQUESTS, SALES, spec_for
@@ -40,8 +41,11 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, tables: str, config_id: int, sales: DataFrame | None = None,
-            run_dir: str | None = None) -> Prepared:
-    """Check, encode and split the sales rows; a run folder gets the result and the rows set aside."""
+            run_dir: str | None = None, check_state: Callable[[EncoderState], None] | None = None) -> Prepared:
+    """Check, encode and split the sales rows; a run folder gets the result and the rows set aside.
+
+    `check_state` may refuse the fitted encoders before any row is encoded.
+    """
     spec = spec_for(spark, tables, config_id)
     sales = sales if sales is not None else read_table(spark, tables, SALES)
     spec.check(sales.columns)
@@ -49,6 +53,8 @@ def prepare(spark: SparkSession, tables: str, config_id: int, sales: DataFrame |
         quarantined_rows(sales, spec, ["line_no"]).write.mode("overwrite").parquet(f"{run_dir}/quarantine")
     kept = kept_rows(sales, spec)
     state = fit_encoders(kept, spec)
+    if check_state:
+        check_state(state)
     encoded = encode(kept, state, ["line_no"], with_label=True).withColumnRenamed(LABEL, "label")
     sided = holdout_sides(encoded, "line_no")
     sided = cut_lineage(sided)
@@ -94,8 +100,13 @@ def run_training(spark: SparkSession, tables: str, config_id: int, sales: DataFr
     A resumed run goes on with the encoders, holdout and folds that it saved,
     whatever was added to the sales table since.
     """
+    def check_size(state: EncoderState) -> None:
+        cfg = train_config(state.spec, **overrides)
+        check_model_size([r[4] for r in state.layout()], cfg.dim_embed, cfg.dim_hidden, cfg.max_model_bytes)
+
     run_dir = run_dir or new_output_dir(spark, f"train_config{config_id}")
-    prep = (load_prepared(spark, run_dir) if resume else None) or prepare(spark, tables, config_id, sales, run_dir)
+    prep = ((load_prepared(spark, run_dir) if resume else None)
+            or prepare(spark, tables, config_id, sales, run_dir, check_size))
     cfg = train_config(prep.spec, **overrides)
     layout = prep.state.layout()
     features = [r[1] for r in layout]

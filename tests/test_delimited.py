@@ -1,6 +1,7 @@
 """Parsing delimited lines: quotes, ragged rows, NA spellings, binding by header name."""
 
-from featurecast.sources.delimited import bind_columns, parse_lines
+from featurecast.plans.export_jobs import draft_spec_from_export, scan_inferred
+from featurecast.sources.delimited import bind_columns, parse_lines, read_lines
 
 RAGGED = ["a,b,c", "1,x,p", "2,y", "3,z,q,extra", '4,"u,v",r', "5,NA,", '6,"say ""hi""",s', "7,w,t,", ""]
 EXPECTED = {(1, "1", "x", "p"), (2, "2", "y", None), (4, "4", "u,v", "r"), (5, "5", None, None),
@@ -34,3 +35,31 @@ def test_very_long_quoted_cell(spark):
     quoted = cell.replace('"', '""')
     got = bind_columns(parse_lines(_lines(spark, "f.csv", ["a,b", f'1,"{quoted}"'])), ["a", "b"]).collect()
     assert [(r["a"], r["b"]) for r in got] == [("1", cell)]
+
+
+def test_files_read_from_a_folder_in_several_splits(spark, tmp_path):
+    (tmp_path / "ragged.csv").write_text("\n".join(RAGGED) + "\n")
+    (tmp_path / "long.tsv").write_text("b\ta\n" + "".join(f"{i * i}\t{i}\n" for i in range(1, 3001)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        lines = read_lines(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = bind_columns(parse_lines(lines), ["a", "b", "c"]).collect()
+    assert {tuple(r)[1:] for r in rows if r["file_name"] == "ragged.csv"} == EXPECTED
+    assert ({tuple(r)[1:] for r in rows if r["file_name"] == "long.tsv"}
+            == {(i, str(i), str(i * i), None) for i in range(1, 3001)})
+
+
+def test_columns_of_header_only_files_are_reported(spark, tmp_path):
+    lines = _lines(spark, "full.csv", ["a,quantity", "1,2", "3,"]).unionByName(_lines(spark, "bare.csv", ["a,b,quantity"]))
+    lines.write.parquet(str(tmp_path / "export_lines.parquet"))
+    found = {tuple(r) for r in scan_inferred(spark, str(tmp_path)).collect()}
+    assert found == {("full.csv", "a", "integer", 2, 0), ("full.csv", "quantity", "float", 2, 1),
+                     ("bare.csv", "a", "float", 0, 0), ("bare.csv", "b", "float", 0, 0),
+                     ("bare.csv", "quantity", "float", 0, 0)}
+    draft = {(r["file_name"], r["position"], r["column_name"]): r["encoder_type"]
+             for r in draft_spec_from_export(spark, str(tmp_path)).collect()}
+    assert draft == {("full.csv", 1, "a"): "as_label", ("bare.csv", 1, "a"): "label_encoder",
+                     ("bare.csv", 2, "b"): "label_encoder"}

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurecast.operators.metrics import keep_checkpoints
-from featurecast.operators.model import collect_weights, concat_embeddings, init_weights
+from featurecast.operators.model import ModelTooLarge, collect_weights, concat_embeddings, init_weights
 from featurecast.operators.training import TrainingStopped, _apply_update
 from featurecast.plans import training_jobs
 from featurecast.plans.export_jobs import export_file_report
@@ -71,3 +71,9 @@ def test_file_with_only_a_header_is_reported(spark, tmp_path):
     found = {r["file_name"]: (r["n_columns"], r["n_lines"], r["n_kept"])
              for r in export_file_report(spark, str(tmp_path)).collect()}
     assert found == {"x.csv": (2, 0, 0), "y.tsv": (2, 1, 1)}
+
+
+def test_model_too_large_is_refused_before_encoding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(training_jobs, "encode", lambda *_, **__: pytest.fail("rows were encoded"))
+    with pytest.raises(ModelTooLarge):
+        training_jobs.run_training(spark, TABLES, 2, run_dir=str(tmp_path / "run"), max_model_bytes=1000)
