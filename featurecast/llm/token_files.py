@@ -165,7 +165,7 @@ class Stems:
 
     SIGNS = b"!#$%&)*,.:;?]}"
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], limit: int = 600_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], limit: int = 500_000):
         self.encode, self.limit, self.known = encode, limit, {b"": b""}
 
     @staticmethod
@@ -195,7 +195,7 @@ class Stems:
 def worker_ids(definition: str, width: int) -> RunIds:
     """Encoder of whole texts, which a worker keeps for its later tasks."""
     encode = library_ids(definition, width)
-    return RunIds(Stems(encode) if Stems.allowed(definition) else encode)
+    return RunIds(Stems(encode) if Stems.allowed(definition) else encode, limit=500_000)
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = 2, file_bytes: int = 16 << 20) -> None:
@@ -218,7 +218,9 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
 
         def written() -> pd.DataFrame:
             lengths = np.array([len(p) // width for p in parts])
-            return pd.DataFrame({"value": [segment(np.array(keys, np.int64), lengths, b"".join(parts), width)]})
+            payload = b"".join(parts)
+            parts.clear()  # not held beside the file's bytes
+            return pd.DataFrame({"value": [segment(np.array(keys, np.int64), lengths, payload, width)]})
 
         for frame in frames:
             for key, ids in zip(frame["doc_id"], words.texts(frame["text"])):
