@@ -123,6 +123,22 @@ def trusted_contexts(uses: DataFrame, passes: int = 3, support: int = 3, trust:
     return scores.where((F.col("trust") >= trust) & (F.col("support") >= support)).select("context")
 
 
+def _located(docs: DataFrame, own: Column) -> DataFrame:
+    """One row per input row: ``own`` as column ``own``, and the spans of each of ``KINDS``."""
+    rows = store(find_known(docs.select(own.alias("own"), F.xxhash64("doc_id", "text").alias("row_key"), "text"))
+                 .drop("text"), "spans")
+    uses = [rows.select(F.explode(kind).alias("span"), F.lit(kind != "identifier").alias("known")) for kind in KINDS]
+    every = uses[0]
+    for more in uses[1:]:
+        every = every.unionByName(more)
+    contexts = trusted_contexts(every.select("span.context", "span.value", "known"))
+    found = store(rows.select("row_key", F.explode("identifier").alias("span")).distinct()
+                  .join(contexts.withColumnRenamed("context", "trusted"), F.col("span.context") == F.col("trusted"), "left_semi")
+                  .groupBy("row_key").agg(F.sort_array(F.collect_list("span")).alias("discovered")), "identifiers")
+    return (rows.join(found, "row_key", "left")
+            .withColumn("identifier", F.coalesce("discovered", F.array().cast(SPANS))).select("own", *KINDS))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Every piece of personal data in every document.
 
@@ -131,18 +147,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     value, context), in order. Null and empty texts have none; rows that repeat
     both doc_id and text get equal results.
     """
-    rows = store(find_known(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")).drop("text"),
-                 "spans")
-    uses = [rows.select(F.explode(kind).alias("span"), F.lit(kind != "identifier").alias("known")) for kind in KINDS]
-    every = uses[0]
-    for more in uses[1:]:
-        every = every.unionByName(more)
-    contexts = trusted_contexts(every.select("span.context", "span.value", "known"))
-    found = (rows.select("row_key", F.explode("identifier").alias("span")).distinct()
-             .join(contexts.withColumnRenamed("context", "trusted"), F.col("span.context") == F.col("trusted"), "left_semi")
-             .groupBy("row_key").agg(F.sort_array(F.collect_list("span")).alias("discovered")))
-    return (rows.join(found, "row_key", "left")
-            .withColumn("identifier", F.coalesce("discovered", F.array().cast(SPANS))).select("doc_id", *KINDS))
+    return _located(docs, F.col("doc_id")).withColumnRenamed("own", "doc_id")
 
 
 def listed(kinds: list[str]) -> Column:
@@ -153,14 +158,40 @@ def listed(kinds: list[str]) -> Column:
     return F.array_join(F.concat(*map(entries, kinds)), ",")
 
 
+def _cut(text: Column) -> Column:
+    """The text with the spans of all kinds replaced by their kinds in brackets.
+
+    Of spans that overlap, one inside another is gone with it; others leave
+    both their kinds.
+    """
+    def named(place: int, kind: str) -> Column:
+        return F.transform(kind, lambda span: F.struct(span["start"].alias("start"), F.lit(place).alias("place"),
+                                                       span["end"].alias("end"), F.lit(f"[{kind}]").alias("by")))
+
+    spans = F.array_sort(F.concat(*[named(place, kind) for place, kind in enumerate(KINDS)]))
+
+    def add(state: Column, span: Column) -> Column:
+        between = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
+        more = F.concat(state["pieces"], F.array(F.concat(between, span["by"])))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(span["end"] > state["at"], more).otherwise(state["pieces"]).alias("pieces"))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("pieces"))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, lambda state: F.concat(
+        F.array_join(state["pieces"], ""), F.substring(text, (state["at"] + 1).cast("int"), F.length(text))))).otherwise(text)
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """Replace personal data in ``text`` by its kind in brackets, keeping all rows and columns.
 
-    Null texts stay null. Kinds are replaced in the order of ``PATTERNS``, so a
-    value inside an earlier one is gone with it; identifiers come last.
+    ``docs`` needs doc_id and text. Everything that ``find_personal_data``
+    reports goes, identifiers found by their contexts included. What then still
+    follows a fixed pattern, such as a card number that stood right behind an
+    address, goes too. Null texts stay null.
     """
     columns = docs.columns
-    marked = docs
+    marked = _located(docs, F.struct(*columns)).withColumn("text", _cut(F.col("own.text"))).select(
+        *[F.col("text") if name == "text" else F.col("own")[name].alias(name) for name in columns])
     for kind, pattern in PATTERNS.items():
         marked = _pieces(marked, "text", kind, pattern, HINTS[kind]).withColumn(
             "text", F.when(F.size(f"{kind}_values") > 0, _replaced(kind, F.lit(f"[{kind}]"))).otherwise(F.col("text")))

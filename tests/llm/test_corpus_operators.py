@@ -134,6 +134,17 @@ def test_contexts_of_known_data_find_other_identifiers(spark):
     assert found[8] == ["QX-77120-B"] and found[9] == []
 
 
+def test_redaction_takes_all_that_is_found(spark):
+    rows = [(i, f"Reach me at user{i}@mail.example soon") for i in range(5)]  # made-up addresses, codes and numbers
+    rows += [(None, "Reach me at QX-77120-B soon"), (9, "Order part QX-99120-B soon"), (10, None),
+             (11, "é 10.0.0.4 4111 1111 1111 1111, 4111 1111 1111 1111.x@mail.example!")]
+    got = personal_data.redact(frame(spark, rows))
+    assert got.columns == frame(spark, rows).columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in got.where("doc_id is null or doc_id > 4").collect()) == [
+        (0, "Reach me at [identifier] soon"), (9, "Order part QX-99120-B soon"), (10, ""),
+        (11, "é [ip] [card], [card][email]!")]
+
+
 def test_mixture_meets_weights_and_repeats(spark, docs):
     assert mixing.find_exponent([0.9, 0.1], max_repeats=5.0) == 0.0
     exponent = mixing.find_exponent([0.7, 0.2, 0.1], target_entropy=0.9)
