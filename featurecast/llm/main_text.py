@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,13 +20,17 @@ from pyspark.sql import functions as F
 
 from featurecast.llm.tables import store
 
-#: Comments, elements without readable text, tags, and declarations.
+#: Comments, opening tags of elements without readable text, other tags, and declarations.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|textarea|select|iframe|object|math|head)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<(script|style|noscript|template|svg|textarea|select|iframe|object|math)(?![a-z0-9:-])([^>]*+)>"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-z][a-z0-9:-]*+)([^<>]*+)>"
     r"|<[!?][^>]*+>", re.IGNORECASE | re.DOTALL)
+#: Browsers show nothing behind these if they are never closed.
+RAW = {"script", "style", "textarea", "iframe"}
+#: What a head may hold; any other element, or text, ends it.
+HEAD_TAGS = set("head title meta link base basefont bgsound".split())
 ATTRIBUTE = re.compile(r"([a-z-]++)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>\"']++))", re.IGNORECASE)
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
@@ -71,6 +76,24 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted({re.sub(r"\d+", "", n) for n in names} - {""})])
 
 
+def read_tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, name, slash of a closing tag, and attributes of all markup; the name is empty where no tag counts.
+
+    Elements without readable text are one piece of markup. Where one is never
+    closed, only its tag is, unless browsers hide all that follows.
+    """
+    at, unclosed = 0, set()
+    while found := MARKUP.search(page, at):
+        at, skipped = found.end(), (found[1] or "").lower()
+        if skipped and not (skipped in ("svg", "math") and found[2].endswith("/")) and skipped not in unclosed:
+            end = re.compile(rf"</{skipped}\s*+>", re.IGNORECASE).search(page, at)
+            if end or skipped in RAW:
+                at = end.end() if end else len(page)
+            else:
+                unclosed.add(skipped)
+        yield found.start(), at, (found[4] or found[7] or "").lower(), found[3] or found[6] or "", found[5] or found[8] or ""
+
+
 def read_blocks(page: str) -> Iterator[tuple[tuple[tuple[int, str], ...], str, int]]:
     """Every block of text outside of noise: its containers (number and path, outermost first), text, linked characters."""
     stack: list[tuple[str, bool]] = []  # open elements, and whether they are or lie in noise
@@ -91,17 +114,18 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[tuple[int, str], ...], str, i
         while len(containers) > 1 and containers[-1][0] > depth:
             containers.pop()
 
-    for found in [*MARKUP.finditer(page), None]:
+    for start, end, tag, closing, attributes in chain(read_tags(page), [(len(page), len(page), "", "", "")]):
+        if stack and stack[-1][0] == "head" and page[at:start].strip():
+            close(len(stack) - 1)
         if not (stack and stack[-1][1]):
-            text = page[at:found.start() if found else len(page)]
+            text = page[at:start]
             pieces.append(text)
             linked += len(text) if links else 0
-        if not found:
-            break
-        at = found.end()
-        tag, closing, attributes = ((found[3] or found[6] or "").lower(), found[2] or found[5], found[4] or found[7] or "")
+        at = end
         if not tag:
             continue
+        if not closing and (tag == "body" or tag not in HEAD_TAGS and stack and stack[-1][0] == "head"):
+            close(next((i for i, (name, _) in enumerate(stack) if name == "head"), len(stack)))
         if tag in INLINE:
             links = max(0, links + (-1 if closing else 1)) if tag == "a" else links
             if tag == "br":
@@ -126,7 +150,7 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[tuple[int, str], ...], str, i
                 break
         in_noise = bool(stack) and stack[-1][1]
         in_article = any(t == "article" for t, _ in stack)
-        stack.append((tag, in_noise or _noise(tag, attributes, in_article)))
+        stack.append((tag, in_noise or tag == "head" or _noise(tag, attributes, in_article)))
         if tag in CONTAINERS:
             number += 1
             containers.append((len(stack), number, f"{containers[-1][2]}/{_step(tag, attributes)}"))

@@ -62,6 +62,16 @@ def test_main_text_drops_what_surrounds_the_article():
     assert main_text.text_at(None, "body") == "" and main_text.text_at("<p>", None) == ""
 
 
+def test_main_text_goes_on_after_unclosed_elements():
+    head = "<html><head><title>T <b>x</b></title><script>'</head><body>'</script><meta charset=utf-8>"
+    for start in (f"{head}<body>", head, f"{head}</head><body>", f"{head}<title>never closed<body>"):
+        assert main_text.text_at(f"{start}<p>One</p><p>Two", None) == "One\n\nTwo"
+    assert main_text.text_at(f"{head}One<br>two", None) == "One two"
+    for empty in ('<svg class="i" />', "<math/>", "<svg><path>", "<object data=x>", "<select-box>", "<svg><text>no</text></svg>"):
+        assert main_text.text_at(f"<p>One {empty}two</p><p>Three</p>", None).split() == ["One", "two", "Three"]
+    assert main_text.text_at("<p>One</p><script>if (a<b) </p>", None) == "One"
+
+
 def test_main_text_of_pages(spark, tables):
     pages = spark.read.parquet(f"{tables}/pages.parquet")
     found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
