@@ -4,7 +4,8 @@ Each page names the container that holds its article, judging by how much
 plain text its containers have. Pages of one host share a layout, so these
 names, tag and class paths without numbers, are votes: Spark adds them up per
 host, weighted by text, and every page is then read again at its host's winning
-path. A page without that container keeps to its own.
+path. A page where that would leave out plain text of its own container keeps to
+its own.
 """
 
 from __future__ import annotations
@@ -158,16 +159,22 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[tuple[int, str], ...], str, i
         yield block()
 
 
+def plain_length(text: str, linked: int) -> int:
+    """Characters of plain text in a block; blocks that are mostly links have none."""
+    return max(0, len(text) - 2 * linked)
+
+
 def best_container(page: str | None) -> tuple[str, int]:
     """Path of the container that holds the article, and its characters of plain text.
 
     An ``article`` or ``main`` element with two fifths of the page's plain text
-    wins; else the innermost container that has three quarters of it.
+    wins; else the innermost container that has all of it, so that only links and
+    notices are left outside.
     """
     plain: dict[tuple[int, str], int] = {}
     for containers, text, linked in read_blocks(page or ""):
         for container in containers:
-            plain[container] = plain.get(container, 0) + max(0, len(text) - 2 * linked)
+            plain[container] = plain.get(container, 0) + plain_length(text, linked)
     total = max(plain.values(), default=0)
     if not total:
         return "body", 0
@@ -175,20 +182,17 @@ def best_container(page: str | None) -> tuple[str, int]:
     if named:
         best = max(named, key=lambda c: (named[c], c[0]))
     else:
-        best = max((c for c, n in plain.items() if n >= 0.75 * total), key=lambda c: (c[1].count("/"), plain[c]))
+        best = max(c for c, n in plain.items() if n == total)
     return best[1], plain[best]
 
 
 def text_at(page: str | None, path: str | None) -> str:
-    """Blocks inside the containers with this path, or inside the page's own best if they hold too little."""
-    own, size = best_container(page)
-    blocks = list(read_blocks(page or ""))
-
-    def under(wanted: str) -> list[str]:
-        return [text for containers, text, _ in blocks if text and any(p == wanted for _, p in containers)]
-
-    found = under(path) if path else []
-    return "\n\n".join(found if path == own or sum(map(len, found)) > size / 2 else under(own))
+    """Blocks inside the containers with this path, or inside the page's own best if they lack plain text of that."""
+    own, _ = best_container(page)
+    blocks = [(text, linked, {p for _, p in containers}) for containers, text, linked in read_blocks(page or "") if text]
+    if not path or any(own in paths and path not in paths and plain_length(text, linked) for text, linked, paths in blocks):
+        path = own
+    return "\n\n".join(text for text, _, paths in blocks if path in paths)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

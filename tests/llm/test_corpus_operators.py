@@ -72,6 +72,14 @@ def test_main_text_goes_on_after_unclosed_elements():
     assert main_text.text_at("<p>One</p><script>if (a<b) </p>", None) == "One"
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    lead, text = "Lead. " * 20, "Text. " * 80
+    page = (f'<div class="top"><a href="/">All the news of the day</a></div><div class="post"><div class="lead">{lead}</div>'
+            f'<div class="text">{text}</div></div><div class="share">Share this</div>')
+    for path in (None, "body/div.post", "body/div.post/div.text", "body/div.other"):
+        assert main_text.text_at(page, path) == f"{lead.strip()}\n\n{text.strip()}"
+
+
 def test_main_text_of_pages(spark, tables):
     pages = spark.read.parquet(f"{tables}/pages.parquet")
     found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
