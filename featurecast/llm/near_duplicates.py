@@ -129,23 +129,19 @@ def in_groups(postings: DataFrame, groups: DataFrame) -> DataFrame:
     return store(placed.join(several, "posting"), "grouped_postings")
 
 
-def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose shingle sets have at least ``percent`` of their union in common.
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """One row per input row: doc_id, row_key, n_shingles, and its group's component_id and first_key.
 
-    ``docs`` needs doc_id and text; other columns are ignored. Returns one row
-    per input row: doc_id, n_shingles, component_id (the smallest doc_id that
-    links reach) and kept (true for the document that gives its group the id).
-    Null, empty and blank texts link with nothing. Rows without doc_id take part
-    but never name a group that has an id; rows repeating a doc_id are kept
-    together. An empty table gives an empty result.
+    ``first_key`` is the row_key of the group's first row by doc_id, rows
+    without one last. Texts without words have neither.
     """
     row_key = F.xxhash64("doc_id", "text")
     texts = docs.select(row_key.alias("row_key"), "text")
     rows = store(docs.select("doc_id", row_key.alias("row_key"), described(F.col("text"), size).alias("set"))
                  .select("doc_id", "row_key", "set.*"), "signatures")
     nodes = store(rows.where("content is not null").groupBy("content").agg(
-        F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n"),
-        F.first("signature").alias("signature")), "nodes")
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"),
+        F.min("n_shingles").alias("n"), F.first("signature").alias("signature")), "nodes")
 
     # Sets so small that one more shingle breaks the similarity only equal each other.
     postings = nodes.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select(
@@ -157,7 +153,8 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     looked_up = store(postings.join(shared, "posting").groupBy("content").agg(rarest.alias("rarest"))
                       .select("content", F.posexplode("rarest.posting").alias("at", "posting")), "postings")
 
-    rows_needed = nodes.join(looked_up.select("content").distinct(), "content", "left_semi").select("content", "row_key")
+    rows_needed = nodes.join(looked_up.select("content").distinct(), "content", "left_semi").select(
+        "content", F.col("first.row_key").alias("row_key"))
     sets = store(texts.join(rows_needed, "row_key").dropDuplicates(["content"])
                  .select("content", shingles_of(F.col("text"), size).alias("shingles")), "shingles")
 
@@ -191,11 +188,25 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     links = confirmed(plausible(rest, nodes, percent).select("content", "other"), sets, percent)
     groups = connected(groups.toDF("content", "other").unionByName(links))
 
-    named = (nodes.select("content", "doc_id").join(groups.withColumnRenamed("node", "content"), "content", "left")
+    named = (nodes.select("content", "first").join(groups.withColumnRenamed("node", "content"), "content", "left")
              .withColumn("root", F.coalesce("root", "content")))
-    smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(smallest, "root").select("content", "component_id")
-    return (rows.join(named, "content", "left")
+    first = named.groupBy("root").agg(F.min("first").alias("group_first"))
+    named = named.join(first, "root").select("content", F.col("group_first.doc_id").alias("component_id"),
+                                             F.col("group_first.row_key").alias("first_key"))
+    return rows.join(named, "content", "left").select("doc_id", "row_key", "n_shingles", "component_id", "first_key")
+
+
+def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose shingle sets have at least ``percent`` of their union in common.
+
+    ``docs`` needs doc_id and text; other columns are ignored. Returns one row
+    per input row: doc_id, n_shingles, component_id (the smallest doc_id that
+    links reach) and kept (true for the document that gives its group the id).
+    Null, empty and blank texts link with nothing. Rows without doc_id take part
+    but never name a group that has an id; rows repeating a doc_id are kept
+    together. An empty table gives an empty result.
+    """
+    return (_grouped(docs, size, percent)
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept")))
@@ -204,15 +215,17 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
 def keep_one(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row of each group of near-duplicates, with all its columns.
 
-    It is the row with the group's smallest doc_id; of rows that repeat that
-    doc_id, or where a group has no doc_id at all, one stays. Texts without
-    words are in no group and all stay.
+    It is a row with the group's smallest doc_id, or any one where a group has
+    no doc_id at all. Only texts decide what is a group: different texts stay,
+    also without doc_id or with the same one. Texts without words are in no
+    group and all stay.
     """
-    found = find_near_duplicates(docs, size, percent)
-    special = (found.groupBy(F.col("doc_id").alias("_id"))
-               .agg(F.every("kept").alias("_stays"), ((F.count("*") > 1) & (F.max("n_shingles") > 0)).alias("_repeated"))
+    special = (_grouped(docs, size, percent).where("first_key is not null")
+               .groupBy(F.col("row_key").alias("_key"))
+               .agg(F.max(F.col("row_key") == F.col("first_key")).alias("_stays"), (F.count("*") > 1).alias("_repeated"))
                .where("_repeated or not _stays"))
-    left = docs.join(special, F.col("doc_id").eqNullSafe(F.col("_id")), "left").where(F.coalesce("_stays", F.lit(True)))
+    left = (docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(special, F.col("_row") == F.col("_key"), "left")
+            .where(F.coalesce("_stays", F.lit(True))))
     repeated = F.coalesce("_repeated", F.lit(False))
     return left.where(~repeated).select(*docs.columns).unionByName(
-        left.where(repeated).dropDuplicates(["doc_id"]).select(*docs.columns))
+        left.where(repeated).dropDuplicates(["_row"]).select(*docs.columns))

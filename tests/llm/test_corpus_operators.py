@@ -128,6 +128,15 @@ def test_near_duplicates_equal_brute_force(spark):
         (len(s), n, n == i) for i, (s, n) in enumerate(zip(sets, names))]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    first, second, third, fourth = (" ".join(f"{name}{n}" for n in range(40)) for name in "abcd")
+    rows = [(1, first), (None, first), (None, second), (None, second), (None, third), (7, fourth), (7, first), (7, "e f"),
+            (7, "e f"), (None, None), (None, "")]
+    got = near_duplicates.keep_one(frame(spark, rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in got) == [
+        (0, ""), (0, ""), (0, second), (0, third), (1, first), (7, fourth), (7, "e f")]
+
+
 def test_known_personal_data_equals_plain_patterns(spark):
     rng = random.Random(3)
     texts = ["".join(rng.choice("ab@@..1234567890 -+()_é\n") for _ in range(50)) for _ in range(500)]
