@@ -108,11 +108,11 @@ def train(labelled: DataFrame, sample_rows: int = 2000, bits: int = 12, ridge: f
     """Fit the bit classifiers on rows of (text, lang).
 
     At most about ``sample_rows`` rows are used, the same number for each
-    language as far as it has them, picked by a hash of the text. Rows without
-    text or language teach nothing; with none left, the model knows no language.
+    language as far as it has them, picked by a hash of the text. Copies count
+    once. Rows without text or language teach nothing; with none left, the model knows no language.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.ones((0, 1)), np.zeros((1 << bits, 1)), np.zeros(1), np.ones(1))
@@ -121,7 +121,7 @@ def train(labelled: DataFrame, sample_rows: int = 2000, bits: int = 12, ridge: f
     for lang in languages:
         wanted = F.when(F.col("lang") == lang, F.lit(min(1.0, share / counts[lang]))).otherwise(wanted)
     position = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    sample = (rows.where(position < wanted).select("lang", _count_vectors(bits)("text").alias("counts"))
+    sample = (rows.where(position < wanted).distinct().select("lang", _count_vectors(bits)("text").alias("counts"))
               .limit(2 * sample_rows).toPandas())
     if sample.empty:
         return LanguageModel([], np.ones((0, 1)), np.zeros((1 << bits, 1)), np.zeros(1), np.ones(1))

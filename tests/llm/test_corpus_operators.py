@@ -98,6 +98,12 @@ def test_languages_of_held_out_documents(spark, docs):
     assert got[:3] == ["und"] * 3 and got[3] != "und"
 
 
+def test_copies_of_a_text_teach_once(spark):
+    rows = [("only text", "aa")] * 3000 + [(f"other words {n}", "bb") for n in range(40)]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), sample_rows=20)
+    assert model.languages == ["aa", "bb"]
+
+
 def test_passages_keep_their_first_occurrence(spark):
     passage = " ".join(f"Sentence {n} has some words of its own." for n in "one two three four five six".split())
     rows = frame(spark, [(1, f"First here. {passage} Then more."), (2, f"Second here. {passage} And other."),
