@@ -2,10 +2,11 @@
 
 A document's words give a set of shingles, and the set a short signature: its
 smallest hash under each of ``COORDINATES`` hash functions. Documents are posted
-under every (coordinate, value) pair of their signature. Two sets of similarity
-0.8 agree in fewer than ``MATCHES`` coordinates less than once in 100,000 cases,
-so a document is only looked up under the rarest ``COORDINATES - MATCHES + 1``
-of its pairs, and documents that share too few pairs with any other are skipped.
+under every (coordinate, value) pair of their signature. Two sets of the wanted
+similarity agree in fewer than ``matches_needed`` coordinates less than once in
+100,000 cases (10 of 24 for 0.8), so a document is only looked up under its
+rarest pairs, leaving out one less than that number, and documents that share
+too few pairs with any other are skipped.
 Candidates that agree in enough coordinates are confirmed on their full sets.
 
 Documents with equal sets are one node throughout. Large groups are never
@@ -16,6 +17,7 @@ compared with each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +28,19 @@ from pyspark.sql import functions as F
 from featurecast.llm.components import connected
 from featurecast.llm.tables import store
 
-COORDINATES, MATCHES, LED = 24, 10, 8
+COORDINATES, LED = 24, 8
+
+
+def matches_needed(percent: int) -> int:
+    """Coordinates in which sets of this similarity agree, but for one pair in 100,000."""
+    share, fewer = percent / 100, 0.0
+    for matches in range(COORDINATES + 1):
+        fewer += math.comb(COORDINATES, matches) * share ** matches * (1 - share) ** (COORDINATES - matches)
+        if fewer >= 1e-5:
+            break
+    if matches == 0:
+        raise ValueError(f"signatures of {COORDINATES} coordinates cannot find sets that are only {percent} % similar")
+    return matches
 
 
 class WordHashes(dict):
@@ -107,7 +121,7 @@ def plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     other = own.toDF("other", "other_n", "other_signature")
     matches = _matches("signature", "other_signature")
     sizes = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
-    return (pairs.join(own, "content").join(other, "other").where(sizes & (matches >= MATCHES))
+    return (pairs.join(own, "content").join(other, "other").where(sizes & (matches >= matches_needed(percent)))
             .select("content", "other", matches.alias("matches")))
 
 
@@ -149,7 +163,7 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
         "content", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("value")).alias("posting"))
     shared = postings.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1")
     rarest = F.slice(F.array_sort(F.collect_list(F.struct("length", "posting"))), F.lit(1),
-                     F.greatest(F.count("*") - (MATCHES - 1), F.lit(0)).cast("int"))
+                     F.greatest(F.count("*") - (matches_needed(percent) - 1), F.lit(0)).cast("int"))
     looked_up = store(postings.join(shared, "posting").groupBy("content").agg(rarest.alias("rarest"))
                       .select("content", F.posexplode("rarest.posting").alias("at", "posting")), "postings")
 

@@ -134,6 +134,12 @@ def test_near_duplicates_equal_brute_force(spark):
         (len(s), n, n == i) for i, (s, n) in enumerate(zip(sets, names))]
 
 
+def test_signatures_match_as_often_as_the_similarity_asks():
+    assert [near_duplicates.matches_needed(p) for p in (50, 80, 100)] == [2, 10, 24]
+    with pytest.raises(ValueError):
+        near_duplicates.matches_needed(20)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     first, second, third, fourth = (" ".join(f"{name}{n}" for n in range(40)) for name in "abcd")
     rows = [(1, first), (None, first), (None, second), (None, second), (None, third), (7, fourth), (7, first), (7, "e f"),
