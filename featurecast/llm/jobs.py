@@ -22,10 +22,19 @@ from featurecast.llm import (
     personal_data,
     repeated_passages,
     token_files,
+    url_filter,
     vector_search,
 )
 from featurecast.session import new_output_dir
 
+#: Hosts and paths that are blocked or allowed whatever terms a URL holds.
+URL_RULES = (
+    url_filter.Rule("net", "/", "block"),
+    url_filter.Rule("example.net", "/en/", "allow"),
+    url_filter.Rule("example.com", "/de/", "block"),
+    url_filter.Rule("org", "/fr/", "allow"),
+)
+
 
 def vocabulary_path(path: str | None = None) -> str:
     """The BPE vocabulary file: the given one, or the 49k word vocabulary in the folder TOKENIZER_DIR names."""
@@ -96,3 +105,9 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without passages that an earlier document has."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return repeated_passages.remove_repeated_passages(docs)
+
+
+def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to keep every web page, by rules for its host and path or else by the terms in its URL."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).drop("url")
