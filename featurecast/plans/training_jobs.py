@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from featurecast.operators.cleaning import LABEL, kept_rows, quarantined_rows
 from featurecast.operators.encoding import EncoderState, encode, fit_encoders
-from featurecast.operators.model import check_model_size, collect_weights, score
+from featurecast.operators.gather import score_with_table
+from featurecast.operators.model import check_model_size, score
 from featurecast.operators.splits import epoch_batches as epoch_batch_rows, holdout_sides, kfold_assign
 from featurecast.operators.training import TrainConfig, TrainingStopped, TrainResult, train_regressor
 from featurecast.plans.encoding_jobs import REQUEST_KEYS, REQUESTS, SALES, spec_for
@@ -213,11 +214,11 @@ def score_saved_run(spark: SparkSession, run_dir: str, requests: DataFrame, epoc
     layout = state.layout()
     if epoch is None:
         epoch = spark.read.parquet(f"{run_dir}/history").agg(F.max("epoch")).first()[0]
-    weights = collect_weights(load_weights(spark, f"{run_dir}/weights", epoch), [r[1] for r in layout],
-                              [r[4] for r in layout])
     encoded = encode(requests.dropDuplicates(REQUEST_KEYS), state, REQUEST_KEYS)
+    scored = score_with_table(encoded, REQUEST_KEYS, load_weights(spark, f"{run_dir}/weights", epoch),
+                              [r[1] for r in layout], [r[4] for r in layout])
     out = new_output_dir(spark, "pred_results")
-    scored = spark.read.parquet(_save(score(encoded, weights, REQUEST_KEYS), f"{out}/outcomes"))
+    scored = spark.read.parquet(_save(scored, f"{out}/outcomes"))
     write_csv(scored, f"{out}/csv")
     return scored
 
