@@ -20,7 +20,7 @@ small and left to the planner (shuffle join, AQE skew handling) beyond.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +40,24 @@ from featurecast.operators.ranking import rank_within
 from featurecast.session import cut_lineage, prepare_wide_plans
 from featurecast.spec import BUCKET, CATEGORY, CHARS, DATE, ColumnSpec, FeatureSpec
 
-# Category vocabularies up to this many values are broadcast to the lookup join.
-BROADCAST_VOCAB_VALUES = 1_000_000
+# A column's category vocabulary is broadcast to its lookup join up to this size.
+BROADCAST_VOCAB_BYTES = 64 << 20
 # Upper bound of a character alphabet: every Unicode code point.
 MAX_ALPHABET = 0x110000
 
+# Buckets a column can have at most: their numbers are exact as doubles.
+MAX_BUCKETS = 2 ** 53
+
 LAYOUT_SCHEMA = "position int, feature string, source_column string, encoder_type string, cardinality bigint"
 
 
+def vocabulary_sizes(vocab: DataFrame) -> dict[str, tuple[int, int, int]]:
+    """Per column of a (column_name, value, ...) table: values, bytes they take as rows, and the sum of their ids."""
+    ids = F.sum("id") if "id" in vocab.columns else F.lit(0)
+    found = vocab.groupBy("column_name").agg(F.count("*").alias("n"), F.sum(F.octet_length("value") + 40).alias("bytes"), ids.alias("ids"))
+    return {r["column_name"]: (r["n"], r["bytes"], r["ids"]) for r in found.collect()}
+
+
 @dataclass(frozen=True)
 class BucketBound:
     column_name: str
@@ -64,6 +74,21 @@ class EncoderState:
     category_sizes: dict[str, int]
     alphabet: str
     buckets: dict[str, BucketBound]
+    #: The unknown id of columns whose values were extended; it stays among the older ids.
+    unknown_ids: dict[str, int] = field(default_factory=dict)
+    #: About how much memory each column's values take.
+    category_bytes: dict[str, int] = field(default_factory=dict)
+
+    def unknown_id(self, column: str) -> int:
+        return self.unknown_ids.get(column, self.category_sizes[column])
+
+    def absent_ids(self, c: ColumnSpec) -> list[int]:
+        """The ids that a column's features take where the input lacks the column."""
+        if c.encoder_type == DATE:
+            return list(DATE_FALLBACK)
+        if c.encoder_type == CATEGORY:
+            return [self.unknown_id(c.name)]
+        return [0] * len(c.outputs())
 
     def cardinality(self, c: ColumnSpec) -> list[int]:
         if c.encoder_type == DATE:
@@ -86,7 +111,8 @@ class EncoderState:
         """The same fitted state over a subset of the spec's columns, in spec order."""
         cols = tuple(c for c in self.spec.columns if c.name in names)
         spec = FeatureSpec(self.spec.target, cols, self.spec.settings, self.spec.config_id, self.spec.name)
-        return EncoderState(spec, self.category_vocab, self.category_sizes, self.alphabet, self.buckets)
+        return EncoderState(spec, self.category_vocab, self.category_sizes, self.alphabet, self.buckets, self.unknown_ids,
+                            self.category_bytes)
 
     def layout_df(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.layout(), LAYOUT_SCHEMA)
@@ -213,9 +239,7 @@ def fit_encoders(kept: DataFrame, spec: FeatureSpec) -> EncoderState:
                  .select("column_name", "value", "id").persist())
     else:
         vocab = spark.createDataFrame([], "column_name string, value string, id bigint")
-    sizes = {r["column_name"]: int(r["count"])
-             for r in cells.filter(F.col("kind") == "category").groupBy("column_name").count().collect()}
-    sizes = {c: sizes.get(c, 0) for c in cats}
+    found = vocabulary_sizes(cells.filter(F.col("kind") == "category"))
     chars = sorted(r["value"] for r in cells.filter(F.col("kind") == "char").select("value").collect())
     if len(chars) > MAX_ALPHABET:
         raise ValueError(f"character vocabulary of {len(chars)} entries exceeds the Unicode range")
@@ -224,10 +248,34 @@ def fit_encoders(kept: DataFrame, spec: FeatureSpec) -> EncoderState:
     for c in spec.of_type(BUCKET):
         r = bounds.get(c.name)
         m = None if r is None else r["max_scaled"]
+        if m is not None and m >= MAX_BUCKETS:
+            raise ValueError(f"column {c.name!r} holds {m / c.coeff:g}, which is too large for a bucket")
         max_scaled = None if m is None else int(m)
         card = max((max_scaled if max_scaled is not None else -1) + 1, 1)
         buckets[c.name] = BucketBound(c.name, float(c.coeff), max_scaled, card, 0 if r is None else int(r["negatives"]))
-    return EncoderState(spec, vocab, sizes, "".join(chars), buckets)
+    return EncoderState(spec, vocab, {c: found[c][0] if c in found else 0 for c in cats}, "".join(chars), buckets,
+                        category_bytes={c: found[c][1] if c in found else 0 for c in cats})
+
+
+def extend_categories(state: EncoderState, kept: DataFrame) -> EncoderState:
+    """The state with the category values of more rows added; no id that it knows moves.
+
+    The values and the unknown id fill 0 to n without a gap, so the new values
+    of a column, in code-point order, take n + 1 onwards.
+    """
+    columns = [c.name for c in state.spec.of_type(CATEGORY)]
+    if not columns:
+        return state
+    known = state.category_vocab.select("column_name", "value", "id")
+    new = _category_cells(kept, columns).distinct().join(known, ["column_name", "value"], "left_anti")
+    ranked = rank_within(new, ["column_name"], ["value"], rank_col="rank", max_groups=len(columns))
+    first = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(state.category_sizes[c] + 1).cast("long"))])
+    ranked = cut_lineage(ranked.select("column_name", "value", (first[F.col("column_name")] + F.col("rank")).alias("id")))
+    more = {c: (0, 0, 0) for c in columns} | vocabulary_sizes(ranked)
+    return replace(state, category_vocab=known.unionByName(ranked),
+                   category_sizes={c: state.category_sizes[c] + more[c][0] for c in columns},
+                   category_bytes={c: state.category_bytes[c] + more[c][1] for c in columns},
+                   unknown_ids={c: state.unknown_id(c) for c in columns})
 
 
 def column_bad_flags(df: DataFrame, spec: FeatureSpec) -> dict[str, bool]:
@@ -260,7 +308,8 @@ class BadCellsError(ValueError):
 
 
 def encode(df: DataFrame, state: EncoderState, carry: list[str], on_invalid: str = "row",
-           with_label: bool = False, as_array: bool = True, features_col: str = "features") -> DataFrame:
+           with_label: bool = False, as_array: bool = True, features_col: str = "features",
+           absent_col: str | None = None) -> DataFrame:
     """Encode every row of df with fitted state.
 
     on_invalid decides what a bad date or bucket cell does: 'row' gives that
@@ -268,8 +317,10 @@ def encode(df: DataFrame, state: EncoderState, carry: list[str], on_invalid: str
     column its fallback on every row when any of its cells is bad, as the
     original tool does; 'error' raises BadCellsError listing the cells.
     Absent columns take fallbacks: date (20, 1, 1), category K, bucket 0,
-    chars 0. Output: carry columns, `_label` when asked, then the features
-    in layout order, as one array or as one column per feature.
+    chars 0. Where rows come from files with different columns, `absent_col`
+    names an array of the columns that each row's file lacks. Output: carry
+    columns, `_label` when asked, then the features in layout order, as one
+    array or as one column per feature.
     """
     spec = state.spec
     prepare_wide_plans(df.sparkSession)
@@ -283,8 +334,12 @@ def encode(df: DataFrame, state: EncoderState, carry: list[str], on_invalid: str
         if cells.limit(1).count() > 0:
             raise BadCellsError(cells)
 
-    present = set(df.columns)
-    out = df
+    def or_absent(name: str, ids: Column, fallback: Column) -> Column:
+        return ids if absent_col is None else F.when(F.array_contains(absent_col, name), fallback).otherwise(ids)
+
+    # Every cell but the category values is encoded before the lookup joins, so that no text travels through them.
+    first = [F.col(k) for k in dict.fromkeys([*carry, *([LABEL] if with_label else [])])]
+    lookups: list[tuple[str, str, str]] = []
     # Features are built as segments: runs of scalar ids, and one array per text column.
     segments: list[tuple[str, object]] = []
 
@@ -296,42 +351,39 @@ def encode(df: DataFrame, state: EncoderState, carry: list[str], on_invalid: str
 
     for i, c in enumerate(spec.columns):
         name = c.name
-        here = name in present
-        if c.encoder_type == DATE:
-            if here and not column_bad.get(name, False):
-                for e in date_ids(name):
-                    scalar(e)
-            else:
-                for v in DATE_FALLBACK:
-                    scalar(F.lit(v).cast("long"))
-        elif c.encoder_type == BUCKET:
-            b = state.buckets[name]
-            if here and not column_bad.get(name, False):
-                scalar(bucket_id(name, b.coeff, b.cardinality))
-            else:
-                scalar(F.lit(0).cast("long"))
-        elif c.encoder_type == CHARS:
+        fallback = [F.lit(v).cast("long") for v in state.absent_ids(c)]
+        here = name in df.columns and not column_bad.get(name, False)
+        if c.encoder_type == CHARS:
             length = int(c.max_length)
+            zeros = F.array_repeat(F.lit(0).cast("long"), length)
             if here:
-                segments.append(("array", (char_ids(name, length, state.alphabet), length)))
-            else:
-                segments.append(("array", (F.array_repeat(F.lit(0).cast("long"), length), length)))
+                first.append(or_absent(name, char_ids(name, length, state.alphabet), zeros).alias(f"_c{i}"))
+            segments.append(("array", (F.col(f"_c{i}") if here else zeros, length)))
+        elif not here:
+            for v in fallback:
+                scalar(v)
         elif c.encoder_type == CATEGORY:
-            k = state.category_sizes[name]
-            if here:
-                key, idc = f"_k{i}", f"_id{i}"
-                vocab = (state.category_vocab.filter(F.col("column_name") == name)
-                         .select(F.col("value").alias(key), F.col("id").alias(idc)))
-                if k <= BROADCAST_VOCAB_VALUES:
-                    vocab = F.broadcast(vocab)
-                out = (out.withColumn(key, F.coalesce(F.col(name), F.lit("null")))
-                       .join(vocab, key, "left").drop(key))
-                scalar(F.coalesce(F.col(idc), F.lit(k)).cast("long"))
-            else:
-                scalar(F.lit(k).cast("long"))
+            value = F.coalesce(F.col(name), F.lit("null"))
+            first.append(or_absent(name, value, F.lit(None)).alias(f"_k{i}"))
+            lookups.append((name, f"_k{i}", f"_id{i}"))
+            scalar(F.coalesce(F.col(f"_id{i}"), fallback[0]).cast("long"))
+        elif c.encoder_type in (DATE, BUCKET):
+            b = state.buckets.get(name)
+            ids = date_ids(name) if c.encoder_type == DATE else [bucket_id(name, b.coeff, b.cardinality)]
+            for n, (e, v) in enumerate(zip(ids, fallback)):
+                first.append(or_absent(name, e, v).alias(f"_c{i}_{n}"))
+                scalar(F.col(f"_c{i}_{n}"))
         else:
             raise ValueError(f"unknown encoder type {c.encoder_type!r} for {name}")
 
+    out = df.select(*first)
+    for name, key, found in lookups:
+        vocab = (state.category_vocab.filter(F.col("column_name") == name)
+                 .select(F.col("value").alias(key), F.col("id").alias(found)))
+        if state.category_bytes.get(name, BROADCAST_VOCAB_BYTES + 1) <= BROADCAST_VOCAB_BYTES:
+            vocab = F.broadcast(vocab)
+        out = out.join(vocab, key, "left").drop(key)
+
     selected = [F.col(k) for k in carry]
     if with_label:
         selected.append(F.col(LABEL))

@@ -25,20 +25,26 @@ def side_by_date(date_text: Column, threshold: str) -> Column:
     return F.when(date_text.isNotNull() & (date_text > F.lit(threshold)), F.lit("after")).otherwise(F.lit("before"))
 
 
+def rows_at(keys: DataFrame, order: list[str], positions: list[int]) -> list[tuple]:
+    """The rows at some places (from 0) of a sort order that makes them unique."""
+    found = rank_within(keys, [], order, rank_col="_pos").filter(F.col("_pos").isin(positions))
+    return [tuple(r[c] for c in order) for r in found.orderBy("_pos").collect()]
+
+
 def holdout_sides(df: DataFrame, order_col: str, train_side: str = "train",
                   holdout_side: str = "holdout") -> DataFrame:
     """Add `side`: the first n div 10 * 9 rows in `order_col` order train, the rest are held out.
 
     `order_col` must be unique. Fewer than 10 rows is an error, since the
-    training side would be empty.
+    training side would be empty. Only `order_col` is sorted, to find the first
+    row that is held out.
     """
-    n = df.count()
+    keys = df.select(order_col)
+    n = keys.count()
     if n < 10:
         raise SplitError(f"{n} rows: at least 10 are needed to hold out a tail")
-    cut = n // 10 * 9
-    ranked = rank_within(df, [], [order_col], rank_col="_pos")
-    return (ranked.withColumn("side", F.when(F.col("_pos") < cut, F.lit(train_side)).otherwise(F.lit(holdout_side)))
-            .drop("_pos"))
+    [(first,)] = rows_at(keys, [order_col], [n // 10 * 9])
+    return df.withColumn("side", F.when(F.col(order_col) < first, F.lit(train_side)).otherwise(F.lit(holdout_side)))
 
 
 def seeded_hash(seed: int, *cols: str | Column) -> Column:
@@ -46,19 +52,23 @@ def seeded_hash(seed: int, *cols: str | Column) -> Column:
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def kfold_assign(df: DataFrame, key_col: str, k: int = 5, seed: int = 1, fold_col: str = "fold") -> DataFrame:
-    """Add `fold` 0..k-1: a seeded shuffle cut into k near-equal folds.
+def fold_of(keys: DataFrame, key_col: str, k: int = 5, seed: int = 1) -> Column:
+    """The fold 0..k-1 of each of the keys: a seeded shuffle cut into k near-equal folds.
 
     With m rows the first m mod k folds hold m div k + 1 rows, the others m div k.
     """
-    m = df.count()
-    q, r = divmod(m, k)
-    ranked = rank_within(df.withColumn("_h", seeded_hash(seed, key_col)), [], ["_h", key_col], rank_col="_pos")
-    big = r * (q + 1)
-    pos = F.col("_pos")
-    fold = F.when(pos < big, F.floor(pos / F.lit(q + 1))).otherwise(
-        F.lit(r) + F.floor((pos - F.lit(big)) / F.lit(max(q, 1))))
-    return ranked.withColumn(fold_col, fold.cast("int")).drop("_h", "_pos")
+    keys = keys.select(key_col, seeded_hash(seed, key_col).alias("_h"))
+    m = keys.count()
+    starts = [n * (m // k) + min(n, m % k) for n in range(1, k)]
+    place = F.struct(seeded_hash(seed, key_col).alias("_h"), F.col(key_col).alias("_key"))
+    cuts = rows_at(keys, ["_h", key_col], [start for start in starts if start < m])
+    return sum((F.when(place >= F.struct(F.lit(h).alias("_h"), F.lit(key).alias("_key")), 1).otherwise(0) for h, key in cuts),
+               F.lit(0))
+
+
+def kfold_assign(df: DataFrame, key_col: str, k: int = 5, seed: int = 1, fold_col: str = "fold") -> DataFrame:
+    """Add the rows' folds, see `fold_of`."""
+    return df.withColumn(fold_col, fold_of(df, key_col, k, seed))
 
 
 def epoch_batches(df: DataFrame, key_col: str, epochs: int, batch_size: int, seed: int = 1) -> DataFrame:

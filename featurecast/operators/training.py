@@ -192,9 +192,11 @@ def regression_error(scored: DataFrame, label_col: str = "label", outcome_col: s
 
 def train_regressor(fit_rows: DataFrame, val_rows: DataFrame, features: list[str], cardinalities: list[int],
                     cfg: TrainConfig, run_dir: str, key_col: str = "line_no", resume: bool = False,
-                    stop_after_epoch: int | None = None) -> TrainResult:
+                    stop_after_epoch: int | None = None, start_from: Weights | None = None) -> TrainResult:
     """Fit the model on (key, features, label) rows, validating on (features, label) rows each epoch.
 
+    Training starts from the given weights, or else from new ones.
+
     Writes ``<run_dir>/weights`` (partitioned by epoch), ``<run_dir>/history``
     and ``<run_dir>/snapshots`` (epochs kept by the checkpoint rule).
     """
@@ -217,7 +219,7 @@ def train_regressor(fit_rows: DataFrame, val_rows: DataFrame, features: list[str
     stats = fit_rows.agg(F.avg("label").alias("mean"), F.count(F.lit(1)).alias("n")).collect()[0]
     shards = cfg.shards or max(cfg.min_shards, -(-int(stats["n"]) // cfg.rows_per_shard))
     if w is None:
-        w = init_weights(features, cardinalities, cfg.dim_embed, cfg.dim_hidden, cfg.seed, stats["mean"] or 0.0)
+        w = start_from or init_weights(features, cardinalities, cfg.dim_embed, cfg.dim_hidden, cfg.seed, stats["mean"] or 0.0)
     resumed_from = start - 1
 
     base_rows = fit_rows.select(key_col, "features", "label")

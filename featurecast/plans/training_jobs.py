@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from featurecast.operators.cleaning import LABEL, kept_rows, quarantined_rows
 from featurecast.operators.encoding import EncoderState, encode, fit_encoders
 from featurecast.operators.gather import score_with_table
-from featurecast.operators.model import check_model_size, score
-from featurecast.operators.splits import epoch_batches as epoch_batch_rows, holdout_sides, kfold_assign
+from featurecast.operators.model import Weights, check_model_size, collect_weights, score
+from featurecast.operators.splits import epoch_batches as epoch_batch_rows, fold_of, holdout_sides, kfold_assign, side_by_date
 from featurecast.operators.training import TrainConfig, TrainingStopped, TrainResult, train_regressor
+from featurecast.plans import saved_runs
 from featurecast.plans.encoding_jobs import REQUEST_KEYS, REQUESTS, SALES, spec_for
-from featurecast.session import checkpoint_root, cut_lineage, new_output_dir
+from featurecast.session import new_output_dir
 from featurecast.sources.state_store import load_state, load_weights, save_state
 from featurecast.sources.tables import read_if_there, read_table
 from featurecast.sources.writers import write_csv
@@ -48,23 +49,26 @@ def prepare(spark: SparkSession, tables: str, config_id: int, sales: DataFrame |
     `check_state` may refuse the fitted encoders before any row is encoded.
     """
     spec = spec_for(spark, tables, config_id)
-    sales = sales if sales is not None else read_table(spark, tables, SALES)
+    return prepare_rows(sales if sales is not None else read_table(spark, tables, SALES), spec,
+                        run_dir or new_output_dir(spark, "prepared"), check_state)
+
+
+def prepare_rows(sales: DataFrame, spec: FeatureSpec, run_dir: str,
+                 check_state: Callable[[EncoderState], None] | None = None) -> Prepared:
+    """As `prepare`, for any spec and any rows with a unique line_no."""
+    spark = sales.sparkSession
     spec.check(sales.columns)
-    if run_dir:
-        quarantined_rows(sales, spec, ["line_no"]).write.mode("overwrite").parquet(f"{run_dir}/quarantine")
+    quarantined_rows(sales, spec, ["line_no"]).write.mode("overwrite").parquet(f"{run_dir}/quarantine")
     kept = kept_rows(sales, spec)
     state = fit_encoders(kept, spec)
     if check_state:
         check_state(state)
-    encoded = encode(kept, state, ["line_no"], with_label=True).withColumnRenamed(LABEL, "label")
-    sided = holdout_sides(encoded, "line_no")
-    sided = cut_lineage(sided)
-    train = sided.filter(F.col("side") == "train")
-    folds = kfold_assign(train.select("line_no"), "line_no", k=5, seed=1)
-    rows = sided.join(folds, "line_no", "left")
-    if not run_dir:
-        return Prepared(spec, state, cut_lineage(rows))
     save_state(state, f"{run_dir}/state")
+    # Sides and folds follow from line numbers, so encoded rows are never sorted.
+    sided = holdout_sides(kept, "line_no")
+    train = sided.filter(F.col("side") == "train").select("line_no")
+    sided = sided.withColumn("fold", F.when(F.col("side") == "train", fold_of(train, "line_no", k=5, seed=1)))
+    rows = encode(sided, state, ["line_no", "side", "fold"], with_label=True).withColumnRenamed(LABEL, "label")
     return Prepared(spec, state, spark.read.parquet(_save(rows, f"{run_dir}/rows")))
 
 
@@ -95,49 +99,64 @@ class TrainingRun:
 
 def run_training(spark: SparkSession, tables: str, config_id: int, sales: DataFrame | None = None,
                  run_dir: str | None = None, resume: bool = False, stop_after_epoch: int | None = None,
-                 **overrides) -> TrainingRun:
+                 until: str | None = None, **overrides) -> TrainingRun:
     """The whole training job; see the module docstring. Returns the scored holdout too.
 
-    A resumed run goes on with the encoders, holdout and folds that it saved,
-    whatever was added to the sales table since.
+    `until` leaves out sales after that date. A resumed run goes on with the
+    encoders, holdout and folds that it saved, whatever was added to the sales
+    table since.
     """
     def check_size(state: EncoderState) -> None:
         cfg = train_config(state.spec, **overrides)
         check_model_size([r[4] for r in state.layout()], cfg.dim_embed, cfg.dim_hidden, cfg.max_model_bytes)
 
     run_dir = run_dir or new_output_dir(spark, f"train_config{config_id}")
+    rows = sales
+    if until is not None:
+        rows = sales if sales is not None else read_table(spark, tables, SALES)
+        rows = rows.filter(side_by_date(F.col("ymd_date"), until) == "before")
     prep = ((load_prepared(spark, run_dir) if resume else None)
-            or prepare(spark, tables, config_id, sales, run_dir, check_size))
+            or prepare(spark, tables, config_id, rows, run_dir, check_size))
+    run = train_prepared(prep, run_dir, resume, stop_after_epoch, **overrides)
+    if sales is None and not overrides:
+        saved_runs.record(spark, tables, prep.spec, until, run_dir)
+    return run
+
+
+def train_prepared(prep: Prepared, run_dir: str, resume: bool = False, stop_after_epoch: int | None = None,
+                   **overrides) -> TrainingRun:
+    """Train on prepared rows and score their holdout; both are saved in the run folder."""
     cfg = train_config(prep.spec, **overrides)
     layout = prep.state.layout()
-    features = [r[1] for r in layout]
-    cards = [r[4] for r in layout]
     fit_rows = prep.rows.filter((F.col("side") == "train") & (F.col("fold") != 0))
     val_rows = prep.rows.filter((F.col("side") == "train") & (F.col("fold") == 0)).select("features", "label")
-    result = train_regressor(fit_rows, val_rows, features, cards, cfg, run_dir, resume=resume,
-                             stop_after_epoch=stop_after_epoch)
+    result = train_regressor(fit_rows, val_rows, [r[1] for r in layout], [r[4] for r in layout], cfg, run_dir,
+                             resume=resume, stop_after_epoch=stop_after_epoch)
+    return TrainingRun(prep, result, run_dir, score_holdout(prep, result.weights, run_dir))
+
+
+def score_holdout(prep: Prepared, weights: Weights, run_dir: str) -> DataFrame:
+    """line_no, quantity and outcome of the held-out rows, also written as CSV."""
     holdout = prep.rows.filter(F.col("side") == "holdout").select("line_no", "label", "features")
-    scored = score(holdout, result.weights, ["line_no", "label"]).select(
-        "line_no", F.col("label").alias("quantity"), "outcome")
-    scored = spark.read.parquet(_save(scored, f"{run_dir}/holdout"))
+    scored = score(holdout, weights, ["line_no", "label"]).select("line_no", F.col("label").alias("quantity"), "outcome")
+    scored = scored.sparkSession.read.parquet(_save(scored, f"{run_dir}/holdout"))
     write_csv(scored, f"{run_dir}/train_results")
-    if sales is None:
-        (spark.createDataFrame([(tables, config_id, run_dir)], "tables string, config_id int, run_dir string")
-         .withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(_finished_runs(spark)))
-    return TrainingRun(prep, result, run_dir, scored)
+    return scored
 
 
-def _finished_runs(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/finished_runs"
+def trained_run(spark: SparkSession, tables: str, config_id: int = 2, until: str | None = None) -> str:
+    """Folder of the latest finished run of a spec over these tables; trains one if there is none."""
+    found = saved_runs.latest(spark, tables, spec_for(spark, tables, config_id), until)
+    return found or run_training(spark, tables, config_id, until=until).run_dir
 
 
-def trained_run(spark: SparkSession, tables: str, config_id: int = 2) -> str:
-    """Folder of the latest finished run of a spec over these tables; trains one if there is none."""
-    finished = read_if_there(spark, _finished_runs(spark))
-    last = None if finished is None else (
-        finished.filter((F.col("tables") == tables) & (F.col("config_id") == config_id))
-        .agg(F.max_by("run_dir", "finished_at")).first()[0])
-    return last or run_training(spark, tables, config_id).run_dir
+def load_run(spark: SparkSession, run_dir: str, epoch: int | None = None) -> tuple[Prepared, Weights]:
+    """The prepared rows, encoders and weights of a finished run; the last epoch unless another is named."""
+    prep = load_prepared(spark, run_dir)
+    if epoch is None:
+        epoch = spark.read.parquet(f"{run_dir}/history").agg(F.max("epoch")).first()[0]
+    layout = prep.state.layout()
+    return prep, collect_weights(load_weights(spark, f"{run_dir}/weights", epoch), [r[1] for r in layout], [r[4] for r in layout])
 
 
 def _save(df: DataFrame, path: str) -> str:

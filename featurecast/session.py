@@ -32,6 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir`` itself, which later applications find again.
+
+    Spark adds a new folder to it for every application, see ``checkpoint_root``.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)

@@ -13,8 +13,8 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurecast.operators.encoding import BucketBound, EncoderState
-from featurecast.spec import FeatureSpec, RunSettings, spec_from_rows
+from featurecast.operators.encoding import BucketBound, EncoderState, vocabulary_sizes
+from featurecast.spec import CATEGORY, FeatureSpec, RunSettings, spec_from_rows
 
 SPEC_SCHEMA = ("target string, position int, column_name string, encoder_type string, "
                "coeff double, max_length int")
@@ -40,13 +40,16 @@ def load_state(spark: SparkSession, path: str) -> EncoderState:
     settings = RunSettings(**spark.read.parquet(f"{path}/settings").first().asDict())
     spec: FeatureSpec = spec_from_rows(target, spec_rows, settings)
     vocab = spark.read.parquet(f"{path}/category_vocab")
-    sizes = {r["column_name"]: int(r["count"]) for r in vocab.groupBy("column_name").count().collect()}
-    sizes = {c.name: sizes.get(c.name, 0) for c in spec.of_type("label_encoder")}
+    categories = [c.name for c in spec.of_type(CATEGORY)]
+    found = {c: (0, 0, 0) for c in categories} | vocabulary_sizes(vocab)
+    sizes = {c: found[c][0] for c in categories}
+    # The values' ids and the unknown id fill 0 to n, so the unknown id is the one that is missing.
+    unknown_ids = {c: found[c][0] * (found[c][0] + 1) // 2 - found[c][2] for c in categories}
     alphabet = "".join(r["ch"] for r in spark.read.parquet(f"{path}/char_vocab").orderBy("id").collect())
     buckets = {r["column_name"]: BucketBound(r["column_name"], r["coeff"], r["max_scaled"],
                                              int(r["cardinality"]), int(r["negatives"]))
                for r in spark.read.parquet(f"{path}/bucket_bounds").collect()}
-    return EncoderState(spec, vocab, sizes, alphabet, buckets)
+    return EncoderState(spec, vocab, sizes, alphabet, buckets, unknown_ids, {c: found[c][1] for c in categories})
 
 
 def state_entries(state: EncoderState) -> DataFrame:

@@ -28,10 +28,11 @@ def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True
 
 
 def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at path, or None if no such path exists; any other failure is raised."""
+    """The Parquet table at path, or None if no write to it ever finished; any other failure is raised."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
+        # A first write that was stopped leaves a folder without any file that counts.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
