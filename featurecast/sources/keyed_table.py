@@ -37,7 +37,7 @@ def _latest(spark: SparkSession, table: str, before: int | None) -> dict[int, in
     return {r["bucket"]: r["version"] for r in earlier.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
 
 
-def read_keyed(spark: SparkSession, table: str, schema: StructType, before: int | None = None,
+def read_keyed(spark: SparkSession, table: str, schema: StructType | str, before: int | None = None,
                buckets: set[int] | None = None) -> DataFrame:
     """The table's rows, or those of some buckets; empty if nothing was written yet."""
     paths = [f"{table}/version={version}/bucket={bucket}" for bucket, version in sorted(_latest(spark, table, before).items())

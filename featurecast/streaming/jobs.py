@@ -1,12 +1,12 @@
-"""Structured Streaming versions of the ingest, encode, score and upsert jobs.
+"""Ingesting, encoding, scoring, upserting and matching with Structured Streaming.
 
 Sources are folders where new Parquet files land; each job keeps its progress
 in a checkpoint folder, so a stopped job restarts where it left off:
 
 * file sinks (encode, score) are exactly-once through the sink's own log;
-* ``foreachBatch`` sinks (ingest, upsert) write each micro-batch to a folder
-  named by its batch id, replaced if the batch is replayed after a failure,
-  so a replay never doubles rows.
+* ``foreachBatch`` sinks (ingest, upsert, match) write each micro-batch to a
+  folder named by its batch id, replaced if the batch is replayed after a
+  failure, so a replay never doubles rows.
 
 ``run`` drives a job with ``availableNow``: everything that has landed is
 processed, then the query stops; calling it again later picks up new files.
@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from featurecast.sources.tables import read_if_there
 from featurecast.functions.cells import read_target
 from featurecast.operators.cleaning import LABEL
 from featurecast.operators.encoding import EncoderState, encode
 from featurecast.operators.model import Weights, score
 from featurecast.operators.records import latest_revisions
 from featurecast.sources.delimited import bind_columns, long_lines, parse_lines
+from featurecast.sources.keyed_table import merge_batch, read_keyed
 
 
 def landed(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -76,35 +76,51 @@ def score_requests(stream: DataFrame, state: EncoderState, weights: Weights, out
             .option("checkpointLocation", checkpoint_dir).outputMode("append").trigger(availableNow=True).start())
 
 
-def current_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest complete version of a versioned table written by `upsert_requests`."""
-    return _version_before(spark, table_dir, None)
-
-
-def _version_before(spark: SparkSession, table_dir: str, batch_id: int | None) -> DataFrame | None:
-    """The latest complete version, or the latest before a batch; None only if there is none yet."""
-    done = read_if_there(spark, f"{table_dir}/_versions")
-    if done is None:
-        return None
-    last = done.filter(F.lit(batch_id is None) | (F.col("version") < F.lit(batch_id))).agg(F.max("version")).first()[0]
-    return None if last is None else spark.read.parquet(f"{table_dir}/version={last}")
-
-
 def upsert_requests(stream: DataFrame, table_dir: str, checkpoint_dir: str, key: str = "request_id",
                     revision: str = "revision") -> StreamingQuery:
     """Merge each batch of revisions into the current-requests table (highest revision wins).
 
-    Batch b writes version b from version b-1 and the batch, then records b as
-    complete; a replayed batch rewrites the same version from the same inputs.
+    Only the buckets that hold the batch's requests are rewritten; read the
+    table with ``keyed_table.read_keyed``.
     """
-    spark = stream.sparkSession
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(table_dir, batch, batch_id, [key], lambda rows: latest_revisions(rows, key, revision))
+
+    return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True).start())
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = _version_before(spark, table_dir, batch_id)
-        combined = batch if previous is None else previous.select(*batch.columns).unionByName(batch)
-        latest_revisions(combined, key, revision).write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
-        (spark.createDataFrame([(batch_id,)], "version long").write.mode("overwrite")
-         .parquet(f"{table_dir}/_versions/v={batch_id}"))
 
-    return (stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
+KEYS = ["request_id", "revision"]
+LAST_REPORT = "struct<reported_at: timestamp, report_id: bigint, actual: double>"
+MATCHED_SCHEMA = f"request_id bigint, revision int, outcome double, last {LAST_REPORT}, n_reports bigint"
+
+
+def match_actuals(requests: DataFrame, reports: DataFrame, state: EncoderState, weights: Weights, table_dir: str,
+                  checkpoint_dir: str) -> StreamingQuery:
+    """Match a stream of forecast requests with one of reports on them, whichever comes first.
+
+    Both wait in one keyed table, however far apart they arrive: a request
+    revision with its outcome, its latest report and the number of reports.
+    Re-sent requests change nothing. ``matched`` reads the pairs.
+    """
+    report = F.struct("reported_at", "report_id", read_target("quantity").alias("actual"))
+    arrivals = requests.withColumn("last", F.lit(None).cast(LAST_REPORT)).unionByName(
+        reports.select(*KEYS, report.alias("last")), allowMissingColumns=True)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = batch.filter("last is null").dropDuplicates(KEYS)
+        scored = score(encode(new, state, KEYS), weights, KEYS)
+        reported = batch.filter("last.actual is not null").select(*KEYS, "last", F.lit(1).cast("bigint").alias("n_reports"))
+        changes = scored.unionByName(reported, allowMissingColumns=True)
+        merge_batch(table_dir, changes.to(StructType.fromDDL(MATCHED_SCHEMA)), batch_id, KEYS, lambda rows: rows.groupBy(*KEYS).agg(
+            F.max("outcome").alias("outcome"), F.max("last").alias("last"), F.sum("n_reports").alias("n_reports")))
+
+    return (arrivals.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
+
+
+def matched(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Request revisions with an outcome and a report: both, the number of reports and the squared error."""
+    rows = read_keyed(spark, table_dir, MATCHED_SCHEMA).filter("outcome is not null and last is not null")
+    error = F.col("outcome") - F.col("last.actual")
+    return rows.select(*KEYS, "outcome", "last.actual", "n_reports", (error * error).alias("squared_error"))
