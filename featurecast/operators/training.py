@@ -79,8 +79,9 @@ class _Adam:
         self.lr, self.b1, self.b2, self.eps, self.t = lr, b1, b2, eps, 0
         self.m = {k: np.zeros_like(v) for k, v in _dense(w).items()}
         self.v = {k: np.zeros_like(v) for k, v in _dense(w).items()}
-        self.me = [np.zeros_like(e) for e in w.embed]
-        self.ve = [np.zeros_like(e) for e in w.embed]
+        # np.zeros takes no memory for rows that the shard never touches; zeros_like would.
+        self.me = [np.zeros(e.shape) for e in w.embed]
+        self.ve = [np.zeros(e.shape) for e in w.embed]
 
     def step(self, w: Weights, grads: dict, emb_grads: list):
         self.t += 1
@@ -172,7 +173,7 @@ def _shard_update(base: Weights, batches, batch_size: int, lr: float, dropout: f
     kept = {f"embed_{f}": np.flatnonzero(t) for f, t in zip(w.features, touched)}
     for name, after in w.tensors():
         rows = kept.get(name, np.arange(len(after)))
-        yield pd.DataFrame({"tensor": name, "row_id": rows, "vector": list(after[rows] - before[name][rows]),
+        yield pd.DataFrame({"tensor": name, "row_id": rows, "vector": list((after[rows] - before[name][rows]) * n),
                             "weight": float(n)})
     yield pd.DataFrame({"tensor": ["__metrics__"], "row_id": [0], "vector": [[sse, sae, float(n)]], "weight": [1.0]})
 
@@ -242,13 +243,12 @@ def train_regressor(fit_rows: DataFrame, val_rows: DataFrame, features: list[str
 
             deltas = (shuffled.filter(F.col("_round") == rnd).select("features", "label")
                       .mapInPandas(run, DELTA_SCHEMA))
-            summed = (deltas.withColumn("wv", F.transform("vector", lambda x: x * F.col("weight")))
-                      .groupBy("tensor", "row_id")
-                      .agg(F.collect_list("wv").alias("parts"), F.sum("weight").alias("weight"))
+            summed = (deltas.groupBy("tensor", "row_id")
+                      .agg(F.collect_list("vector").alias("parts"), F.sum("weight").alias("weight"))
                       .select("tensor", "row_id", "weight",
                               F.aggregate("parts", F.array_repeat(F.lit(0.0), F.size(F.col("parts")[0])),
                                           lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("vector")))
-            update = summed.toPandas()
+            update = summed.toArrow().to_pandas()
             bw.unpersist()
             metrics = update[update["tensor"] == "__metrics__"]
             if metrics.empty:
