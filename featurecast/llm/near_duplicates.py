@@ -43,8 +43,12 @@ def matches_needed(percent: int) -> int:
     return matches
 
 
+#: Words whose hashes a worker remembers; the most frequent ones make up most of any text.
+WORDS_HELD = 100_000
+
+
 class WordHashes(dict):
-    """64-bit hash of each word; all are forgotten when a million are held."""
+    """64-bit hash of each word; all are forgotten when ``WORDS_HELD`` are held."""
 
     def __missing__(self, word: bytes) -> int:
         import xxhash
@@ -69,7 +73,7 @@ def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     words = (text or "").encode("utf-8").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    if len(hashes) > 1_000_000:
+    if len(hashes) > WORDS_HELD:
         hashes.clear()
     each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     size = min(size, len(words))
@@ -125,8 +129,28 @@ def plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             .select("content", "other", matches.alias("matches")))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+class ShingleSets:
+    """Full shingle sets, made and stored only for documents that are to be compared in full."""
+
+    def __init__(self, docs: DataFrame, nodes: DataFrame, size: int):
+        self.texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
+        self.rows = nodes.select("content", F.col("first.row_key").alias("row_key"))
+        self.size, self.held = size, None
+
+    def of(self, pairs: DataFrame) -> DataFrame:
+        """(content, shingles) of every document in the stored pairs."""
+        asked = pairs.select("content").unionByName(pairs.select(F.col("other").alias("content"))).distinct()
+        new = asked if self.held is None else asked.join(self.held.select("content"), "content", "left_anti")
+        made = store(self.texts.join(self.rows.join(new, "content"), "row_key").dropDuplicates(["content"])
+                     .select("content", shingles_of(F.col("text"), self.size).alias("shingles")), "shingles")
+        self.held = made if self.held is None else self.held.unionByName(made)
+        return self.held.join(asked, "content", "left_semi")
+
+
+def confirmed(pairs: DataFrame, shingle_sets: ShingleSets, percent: int) -> DataFrame:
     """Those (content, other) pairs whose full sets are similar enough."""
+    pairs = store(pairs, "pairs")
+    sets = shingle_sets.of(pairs)
     others = sets.toDF("other", "other_shingles")
     common = F.size(F.array_intersect("shingles", "other_shingles"))
     union = F.size("shingles") + F.size("other_shingles") - common
@@ -150,7 +174,6 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     without one last. Texts without words have neither.
     """
     row_key = F.xxhash64("doc_id", "text")
-    texts = docs.select(row_key.alias("row_key"), "text")
     rows = store(docs.select("doc_id", row_key.alias("row_key"), described(F.col("text"), size).alias("set"))
                  .select("doc_id", "row_key", "set.*"), "signatures")
     nodes = store(rows.where("content is not null").groupBy("content").agg(
@@ -167,11 +190,7 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     looked_up = store(postings.join(shared, "posting").groupBy("content").agg(rarest.alias("rarest"))
                       .select("content", F.posexplode("rarest.posting").alias("at", "posting")), "postings")
 
-    rows_needed = nodes.join(looked_up.select("content").distinct(), "content", "left_semi").select(
-        "content", F.col("first.row_key").alias("row_key"))
-    sets = store(texts.join(rows_needed, "row_key").dropDuplicates(["content"])
-                 .select("content", shingles_of(F.col("text"), size).alias("shingles")), "shingles")
-
+    sets = ShingleSets(docs, nodes, size)
     # Each posting has a leader of its own, so that members of a large group meet several. This is
     # repeated with new leaders as long as it joins a fair share of the groups that still meet.
     groups = nodes.select(F.col("content").alias("node"), F.col("content").alias("root")).limit(0)
