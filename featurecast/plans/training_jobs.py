@@ -182,17 +182,16 @@ def train_dry_run(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def holdout_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    """n, mse, mae of the trained model on the holdout, and the holdout's variance."""
-    holdout = run_training(spark, tables, 2).holdout
+    """n, mse, mae of the saved model on its holdout, and the holdout's variance."""
+    holdout = spark.read.parquet(f"{trained_run(spark, tables)}/holdout")
     e = F.col("outcome") - F.col("quantity")
     return holdout.agg(F.count(F.lit(1)).alias("n"), F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"),
                        F.var_pop("quantity").alias("baseline_mse"))
 
 
 def training_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-epoch loss and MAE on fitting rows and on the validation fold."""
-    run = run_training(spark, tables, 2)
-    return (spark.read.parquet(f"{run.run_dir}/history")
+    """Per-epoch loss and MAE of the saved model on fitting rows and on the validation fold."""
+    return (spark.read.parquet(f"{trained_run(spark, tables)}/history")
             .select(F.col("epoch").cast("int"), "loss", "mae", "val_loss", "val_mae").orderBy("epoch"))
 
 
