@@ -66,7 +66,7 @@ def test_scans(spark, small):
 def test_selected_and_assembled_columns(spark, small):
     found = encoding_jobs.select_configured(spark, small)
     assert sorted(found.columns) == ["discount_rate", "item_name", "quantity", "request_id", "revision", "store_id"] and found.count() == 5
-    # Ids: stores null, s1, s2 are 0, 1, 2; characters a, b, z are 1, 2, 3 (z stands only in a row that is set aside).
+    # Ids: stores null, s1, s2 are 0, 1, 2; characters a and b are 1 and 2.
     assembled = {r["line_no"]: (r["label"], r["features"]) for r in encoding_jobs.assemble_features(spark, small).collect()}
     assert {n: assembled[n] for n in (0, 1, 2)} == {0: (1.0, [1, 1, 1, 2]), 1: (2.0, [2, 3, 2, 0]), 2: (3.0, [0, 0, 2, 1])}
     assert len(assembled) == 60 and 3 not in assembled
