@@ -83,13 +83,13 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, target_entropy
     source without any tokens is used once, with weight 0. An empty table gives
     an empty mixture.
     """
-    n_tokens = F.when(F.trim(F.coalesce("text", F.lit(""))) == "", 0).otherwise(
-        F.size(F.split(F.trim("text"), r"\s+"))).cast("long")
+    n_tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).cast("long")
     place = F.xxhash64("doc_id", "text")
     docs = docs.drop("n_tokens", "epoch", "turn", "weight")
-    placed = docs.withColumns({"n_tokens": n_tokens, "_block": F.pmod(place, F.lit(BLOCKS)),
-                               "_part": F.pmod(F.floor(place / BLOCKS), F.lit(BLOCKS))})
-    parts = store(placed.select(F.coalesce("source", F.lit("")).alias("source"), F.col("source").isNull().alias("none"),
+    # The documents' own columns travel in a struct, where their names clash with none of these.
+    placed = docs.select(F.struct(*docs.columns).alias("doc"), n_tokens.alias("n_tokens"), F.pmod(place, F.lit(BLOCKS)).alias("_block"),
+                         F.pmod(F.floor(place / BLOCKS), F.lit(BLOCKS)).alias("_part"))
+    parts = store(placed.select(F.coalesce("doc.source", F.lit("")).alias("source"), F.col("doc.source").isNull().alias("none"),
                                 "n_tokens", "_block", "_part")
                   .groupBy("source", "none", "_block", "_part").agg(F.sum("n_tokens").alias("tokens")), "blocks")
     # A source is named by its text and whether it is null, so that null and empty sources stay apart.
@@ -122,7 +122,7 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, target_entropy
         .join(last, "source", "left").collect(),
         "_source string, weight double, epochs long, last_turn long, last_part long")
 
-    name = F.when(F.col("source").isNull(), "0").otherwise(F.concat(F.lit("1"), "source"))
+    name = F.when(F.col("doc.source").isNull(), "0").otherwise(F.concat(F.lit("1"), "doc.source"))
     taken = placed.withColumn("_source", name).join(plan, "_source")
     turn = _turn("_source", F.col("epochs"), "_block")
     partly = F.coalesce((turn < F.col("last_turn"))
@@ -130,4 +130,4 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, target_entropy
     times = F.col("epochs") + partly.cast("int")
     return (taken.where(times > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), times - 1)))
             .withColumn("turn", _turn("_source", F.col("epoch"), "_block"))
-            .select(*docs.columns, "n_tokens", "epoch", "turn", "weight"))
+            .select("doc.*", "n_tokens", "epoch", "turn", "weight"))

@@ -194,6 +194,15 @@ def test_mixture_meets_weights_and_repeats(spark, docs):
     assert all(abs(r["tokens"] / total - r["weight"]) < 0.05 and r["epoch"] < 2 for r in mixed)
 
 
+def test_mixture_counts_words_and_keeps_clashing_columns(spark):
+    counts = {" a b\n": 2, "\n\n": 0, None: 0, "": 0, "one\ttwo  three": 3}
+    rows = [(n, text, None, "own", 7, 8) for n, text in enumerate(counts)] * 2
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string, _block string, epochs int, last_turn int")
+    mixed = mixing.mix_sources(made).collect()
+    assert {r["text"]: r["n_tokens"] for r in mixed} == counts and len(mixed) == len(rows)
+    assert {(r["_block"], r["epochs"], r["last_turn"]) for r in mixed} == {("own", 7, 8)}
+
+
 def test_encoding_equals_the_library(definition):
     from tokenizers import Tokenizer
 
