@@ -278,3 +278,18 @@ def test_vector_search_recall(spark):
         hits += len(set(np.lexsort((np.arange(len(rows)), -score))[:20]) & set(found["vec_id"]))
         assert found.sort_values("rank")["score"].is_monotonic_decreasing
     assert hits >= 0.9 * 20 * got["query_id"].nunique() and got["query_id"].nunique() == 33
+
+
+def test_vector_search_in_rounds_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LEAF_ROWS", 15)
+    monkeypatch.setattr(vector_search, "FIRST_VISITS", 1)
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 10)
+    rows, table = vectors(spark)
+    table = table.where("label is not null and vec_id < 900")
+    repeated = table.union(table.where("vec_id = 40"))  # a query that is there twice, and is found twice
+    got = vector_search.search(repeated, F.col("vec_id") % 20 == 0, recall=1.0).orderBy("query_id", "rank").collect()
+    ids = np.append(np.arange(len(rows)), 40)
+    for query in range(0, len(rows), 20):
+        score = (rows[ids] * rows[query]).sum(axis=1)
+        best = [i for i in np.lexsort((ids, -score)) if ids[i] != query][:20]
+        assert [(r["vec_id"], r["score"]) for r in got if r["query_id"] == query] == [(ids[i], score[i]) for i in best]
