@@ -49,7 +49,16 @@ NOISE_WORDS = set(
     "consent gdpr notice notices alert newsletter subscribe signup share sharing social related recommended popup "
     "modal overlay pagination pager widget toolbar login search form hidden".split())
 #: With one of these, a class name describes the layout and not the element.
-LAYOUT_WORDS = {"no", "has", "with", "without", "is", "main", "content", "article", "page", "layout", "open"}
+LAYOUT_WORDS = {"no", "has", "with", "without", "is", "open"}
+#: The same if the name ends in one of these: "sidebar-layout", but not "article-comments".
+LAYOUT_ENDS = {"main", "content", "article", "page", "layout"}
+#: Noise words that an article's own parts may be named for, as in "social-history" ...
+TOPIC_WORDS = set("ad ads alert banner cookie cookies form login menu notice notices promotion related search share sharing "
+                  "social sponsor".split())
+#: ... unless all other words of the name only say what kind of element it is.
+ELEMENT_WORDS = set("area articles bar block body bottom box button buttons container group icon icons inner item items left "
+                    "link links list message outer panel post posts right row section slot small stories story text title "
+                    "top unit wrap wrapper".split())
 
 
 def _noise(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -64,8 +73,11 @@ def _noise(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in ("html", "body", "main", "article"):
         return False
     for name in f"{found.get('class', '')} {found.get('id', '')}".split():
-        words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
-        if words & NOISE_WORDS and not words & LAYOUT_WORDS:
+        words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+        noise = NOISE_WORDS.intersection(words)
+        if not noise or LAYOUT_WORDS.intersection(words) or words[-1] in LAYOUT_ENDS:
+            continue
+        if not inside_article or noise - TOPIC_WORDS or not set(words) - NOISE_WORDS - ELEMENT_WORDS:
             return True
     return False
 
@@ -187,10 +199,14 @@ def best_container(page: str | None) -> tuple[str, int]:
 
 
 def text_at(page: str | None, path: str | None) -> str:
-    """Blocks inside the containers with this path, or inside the page's own best if they lack plain text of that."""
+    """Blocks inside the containers with this path.
+
+    The page's own best container is read instead if it lies inside of those, or
+    if they lack plain text of it.
+    """
     own, _ = best_container(page)
     blocks = [(text, linked, {p for _, p in containers}) for containers, text, linked in read_blocks(page or "") if text]
-    if not path or any(own in paths and path not in paths and plain_length(text, linked) for text, linked, paths in blocks):
+    if not path or own.startswith(f"{path}/") or any(own in paths and path not in paths and plain_length(text, linked) for text, linked, paths in blocks):
         path = own
     return "\n\n".join(text for text, _, paths in blocks if path in paths)
 

@@ -80,6 +80,17 @@ def test_main_text_keeps_all_parts_of_an_article():
         assert main_text.text_at(page, path) == f"{lead.strip()}\n\n{text.strip()}"
 
 
+def test_main_text_reads_class_names_as_a_whole():
+    story = "<p>The harbour was rebuilt after the flood of that year.</p>"
+    page = (f'<body><div class="has-sidebar"><article>{story}<div class="social-history"><p>Guilds paid for the walls.</p></div>'
+            '<div class="share-buttons">Share this</div><section class="article-comments"><p>Nice read, thank you!</p></section>'
+            '</article><div class="intro"><p>Read by many this week.</p></div></div></body>')
+    wanted = "The harbour was rebuilt after the flood of that year.\n\nGuilds paid for the walls."
+    assert main_text.text_at(page, None) == wanted
+    # A host path around the article brings nothing back from beside it.
+    assert main_text.text_at(page, "body/div.has-sidebar") == wanted
+
+
 def test_main_text_of_pages(spark, tables):
     pages = spark.read.parquet(f"{tables}/pages.parquet")
     found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
