@@ -12,12 +12,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurecast.functions.cells import read_target
+from featurecast.functions.cells import read_number, read_target
 from featurecast.operators.cleaning import LABEL, kept_rows
 from featurecast.operators.column_impact import errors_without_columns
 from featurecast.operators.encoding import EncoderState, encode, extend_categories
 from featurecast.operators.forecast_error import error_by_week, error_summary
 from featurecast.operators.model import Weights, model_size, score
+from featurecast.operators.records import latest_revisions
 from featurecast.operators.splits import holdout_sides, side_by_date
 from featurecast.operators.training import train_regressor
 from featurecast.plans.encoding_jobs import REQUEST_KEYS, REQUESTS, SALES, spec_for
@@ -26,13 +27,14 @@ from featurecast.plans.training_jobs import (
     load_run,
     predict_quantity,
     prepare,
+    score_encoded,
     score_holdout,
     train_config,
     train_prepared,
     trained_run,
 )
 from featurecast.session import new_output_dir
-from featurecast.sources.state_store import save_state
+from featurecast.sources.state_store import load_state, save_state
 from featurecast.sources.tables import read_table
 from featurecast.sources.writers import write_csv
 
@@ -142,3 +144,77 @@ def forecast_error_by_revision(spark: SparkSession, tables: str) -> DataFrame:
 def forecast_error_over_time(spark: SparkSession, tables: str) -> DataFrame:
     """Error of the scored requests as it was known on each Monday, with the reports that had arrived by then."""
     return error_by_week(predict_quantity(spark, tables), read_table(spark, tables, "request_actuals"))
+
+
+def coming_week(sales: DataFrame, first_day: str) -> DataFrame:
+    """One row per item and day of the week from ``first_day``, otherwise like the item's latest sales record.
+
+    The latest record has the latest ymd_date before that day, ties to the highest
+    line_no; records without such a date come last. Records without item_code
+    belong to no item.
+    """
+    text, first = F.substring_index("ymd_date", " ", 1), F.lit(first_day).cast("date")
+    day = F.when(text.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), text.try_cast("date"))
+    latest = F.max_by(F.struct(*[c for c in sales.columns if c != "item_code"]), F.struct(F.when(day < first, day), "line_no"))
+    days = F.explode(F.sequence(first, F.date_add(first, 6)))
+    return (sales.filter("item_code is not null").groupBy("item_code").agg(latest.alias("latest"))
+            .select("item_code", "latest.*", days.alias("forecast_day"))
+            .withColumns({"ymd_date": F.date_format("forecast_day", "yyyy-MM-dd"), "day_of_week": F.date_format("forecast_day", "E")})
+            .select(*sales.columns))
+
+
+def forecast_coming_week(spark: SparkSession, tables: str, first_day: str = "2022-01-01") -> DataFrame:
+    """Forecast every known item for each day of the week after the sales history ends, with the saved run."""
+    run_dir = trained_run(spark, tables)
+    state, out = load_state(spark, f"{run_dir}/state"), new_output_dir(spark, "coming_week")
+    sales = read_table(spark, tables, SALES)
+    used = [c for c in sales.columns if c in {"line_no", "item_code", "ymd_date", "store_id", "day_of_week", *state.spec.input_names}]
+    coming_week(sales.select(*used), first_day).write.parquet(f"{out}/requests")
+    keys = ["item_code", "ymd_date", "store_id", "day_of_week"]
+    encoded = encode(spark.read.parquet(f"{out}/requests"), state, keys)
+    score_encoded(spark, run_dir, state, encoded, keys).write.parquet(f"{out}/outcomes")
+    scored = spark.read.parquet(f"{out}/outcomes")
+    write_csv(scored.select("item_code", "ymd_date", "outcome"), f"{out}/csv")
+    return scored
+
+
+def tried_rates(sales: DataFrame, state: EncoderState) -> list[tuple[float, int]]:
+    """Discount rates from 0 to below 1 in the sales records, each with its feature id.
+
+    The model cannot tell rates with one id apart, so revenue is highest at the
+    lowest of them, or at the highest if the outcome is negative. Only these two are
+    kept, which bounds the list by the number of ids.
+    """
+    bucket = state.buckets["discount_rate"]
+    rates = sales.select(read_number("discount_rate").alias("rate")).filter("rate >= 0 and rate < 1")
+    ids = F.least(F.floor(F.col("rate") * bucket.coeff), F.lit(bucket.cardinality - 1)).cast("long")
+    ends = rates.groupBy(ids.alias("id")).agg(F.min("rate").alias("low"), F.max("rate").alias("high")).collect()
+    return sorted({(abs(rate), r["id"]) for r in ends for rate in (r["low"], r["high"])})
+
+
+def with_rates(encoded: DataFrame, state: EncoderState, rates: list[tuple[float, int]]) -> DataFrame:
+    """Every encoded row once per rate, with that rate's feature id."""
+    at = state.spec.feature_names().index("discount_rate")
+    options = F.array(*[F.struct(F.lit(rate).alias("rate"), F.lit(i).cast("long").alias("id")) for rate, i in rates])
+    return (encoded.withColumn("option", F.explode(options.cast("array<struct<rate:double,id:long>>")))
+            .withColumn("features", F.transform("features", lambda v, i: F.when(i == at, F.col("option.id")).otherwise(v)))
+            .withColumn("rate", F.col("option.rate")).drop("option"))
+
+
+def best_rates(scored: DataFrame) -> DataFrame:
+    """The rate of highest revenue for each request, ties to the lowest rate."""
+    revenue = F.col("price") * (1 - F.col("rate")) * F.col("outcome")
+    best = F.max_by(F.struct("rate", "outcome", "revenue"), F.struct("revenue", -F.col("rate")))
+    return (scored.withColumn("revenue", revenue).groupBy("request_id", "revision", "price").agg(best.alias("best"))
+            .select("request_id", "revision", "price", "best.*"))
+
+
+def recommend_discount(spark: SparkSession, tables: str) -> DataFrame:
+    """For each current request with a price, the tried discount rate that promises the most revenue."""
+    run_dir = trained_run(spark, tables)
+    state = load_state(spark, f"{run_dir}/state")
+    rates = tried_rates(kept_rows(read_table(spark, tables, SALES), state.spec), state)
+    requests = latest_revisions(read_table(spark, tables, REQUESTS)).withColumn("price", read_target("original_price"))
+    keys = [*REQUEST_KEYS, "price"]
+    encoded = with_rates(encode(requests.filter("price > 0"), state, keys), state, rates)
+    return best_rates(score_encoded(spark, run_dir, state, encoded, [*keys, "rate"]))

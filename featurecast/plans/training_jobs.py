@@ -222,6 +222,16 @@ def epoch_batches(spark: SparkSession, tables: str) -> DataFrame:
     return epoch_batch_rows(fit, "line_no", spec.settings.epochs, spec.settings.batch_size, seed=1)
 
 
+def score_encoded(spark: SparkSession, run_dir: str, state: EncoderState, encoded: DataFrame, keys: list[str],
+                  epoch: int | None = None) -> DataFrame:
+    """Keys and outcome of rows encoded with a run's state, under its weights of an epoch, the last by default."""
+    if epoch is None:
+        epoch = spark.read.parquet(f"{run_dir}/history").agg(F.max("epoch")).first()[0]
+    layout = state.layout()
+    return score_with_table(encoded, keys, load_weights(spark, f"{run_dir}/weights", epoch),
+                            [r[1] for r in layout], [r[4] for r in layout])
+
+
 def score_saved_run(spark: SparkSession, run_dir: str, requests: DataFrame, epoch: int | None = None) -> DataFrame:
     """Score every distinct request with a run's saved state and weights; the outcomes are also written as CSV.
 
@@ -229,12 +239,8 @@ def score_saved_run(spark: SparkSession, run_dir: str, requests: DataFrame, epoc
     snapshot; the default is the last epoch.
     """
     state = load_state(spark, f"{run_dir}/state")
-    layout = state.layout()
-    if epoch is None:
-        epoch = spark.read.parquet(f"{run_dir}/history").agg(F.max("epoch")).first()[0]
     encoded = encode(requests.dropDuplicates(REQUEST_KEYS), state, REQUEST_KEYS)
-    scored = score_with_table(encoded, REQUEST_KEYS, load_weights(spark, f"{run_dir}/weights", epoch),
-                              [r[1] for r in layout], [r[4] for r in layout])
+    scored = score_encoded(spark, run_dir, state, encoded, REQUEST_KEYS, epoch)
     out = new_output_dir(spark, "pred_results")
     scored = spark.read.parquet(_save(scored, f"{out}/outcomes"))
     write_csv(scored, f"{out}/csv")

@@ -13,7 +13,7 @@ from featurecast.operators.encoding import encode, extend_categories, fit_encode
 from featurecast.operators.forecast_error import error_by_week
 from featurecast.operators.model import forward, init_weights
 from featurecast.plans.encoding_jobs import spec_for
-from featurecast.plans.forecast_jobs import continue_run, grown_weights
+from featurecast.plans.forecast_jobs import best_rates, coming_week, continue_run, grown_weights, tried_rates, with_rates
 from featurecast.plans.training_jobs import load_run, run_training
 from featurecast.sources.state_store import load_state, save_state
 
@@ -113,3 +113,36 @@ def test_continued_run_is_a_run_of_its_own(spark, tables, tmp_path):
     assert held_out.count() == prep.rows.filter("side = 'holdout'").count() > 0
     assert held_out.filter("outcome is null or isnan(outcome)").isEmpty()
     assert weights.embed[[r[1] for r in prep.state.layout()].index("store_id")].shape[0] == prep.state.category_sizes["store_id"] + 1
+
+
+def test_coming_week_follows_each_items_latest_record(spark):
+    sales = spark.createDataFrame([
+        (1, "a", "2021-12-31", "s1", "Fri"), (2, "a", "2021-12-31 00:00", "s2", "Fri"), (3, "a", "2022-01-01", "s3", "Sat"),
+        (4, "a", "2021-9-5", "s4", "Sun"), (5, "b", "2021-02-30", "s5", None), (6, "b", "2021-1-5", "s6", None),
+        (7, "c", None, "s7", "Mon"), (8, "c", "2021", None, "Mon"), (9, None, "2021-01-01", "s9", "Fri"), (10, "A", "", "s10", ""),
+    ], "line_no long, item_code string, ymd_date string, store_id string, day_of_week string")
+    found = coming_week(sales, "2022-01-01").orderBy("item_code", "ymd_date").collect()
+    week = [(f"2022-01-0{i + 1}", day) for i, day in enumerate(("Sat", "Sun", "Mon", "Tue", "Wed", "Thu", "Fri"))]
+    latest = (("A", 10, "s10"), ("a", 2, "s2"), ("b", 6, "s6"), ("c", 8, None))
+    assert [tuple(r) for r in found] == [(line, item, date, store, day) for item, line, store in latest for date, day in week]
+
+
+def test_tried_rates_and_the_best_of_them(spark, fitted):
+    sales, state = fitted
+    coeff, at = state.buckets["discount_rate"].coeff, state.spec.feature_names().index("discount_rate")
+    texts = [" 0.101 ", "0.105", "0.109", "0", "1", "-0.2", "x", None, "0.101"]
+    rates = tried_rates(spark.createDataFrame([(t,) for t in texts], "discount_rate string"), state)
+    by_id = {}
+    for rate in (0.0, 0.101, 0.105, 0.109):
+        by_id.setdefault(min(int(rate * coeff), state.buckets["discount_rate"].cardinality - 1), []).append(rate)
+    assert rates == sorted({(rate, i) for i, own in by_id.items() for rate in (min(own), max(own))})
+
+    encoded = encode(sales.filter("line_no < 5"), state, ["line_no"])
+    before = {r["line_no"]: r["features"] for r in encoded.collect()}
+    changed = with_rates(encoded, state, rates).collect()
+    assert len(changed) == len(before) * len(rates)
+    assert all(r["features"] == [*before[r["line_no"]][:at], dict(rates)[r["rate"]], *before[r["line_no"]][at + 1:]] for r in changed)
+
+    scored = spark.createDataFrame([(1, 2, 10.0, 0.0, 1.0), (1, 2, 10.0, 0.5, 4.0), (1, 2, 10.0, 0.75, 8.0), (2, 1, 4.0, 0.0, -2.0),
+                                    (2, 1, 4.0, 0.5, -2.0)], "request_id long, revision int, price double, rate double, outcome double")
+    assert sorted(map(tuple, best_rates(scored).collect())) == [(1, 2, 10.0, 0.5, 4.0, 20.0), (2, 1, 4.0, 0.5, -2.0, -4.0)]
