@@ -10,6 +10,7 @@ included).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 DELIMITERS = {"tab": "\t", "comma": ",", "\t": "\t", ",": ","}
 
@@ -48,7 +49,7 @@ def write_csv(df: DataFrame, path: str, delimiter: str = "comma", mode: str = "o
     w.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, delimiter: str = "comma") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | StructType, delimiter: str = "comma") -> DataFrame:
     """Read files written by `write_csv` with an explicit schema (no type inference)."""
     return (spark.read.options(**_READ_OPTIONS).option("sep", delimiter_char(delimiter))
             .option("multiLine", "true").option("mode", "FAILFAST").schema(schema).csv(path))
