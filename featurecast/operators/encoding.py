@@ -45,6 +45,9 @@ BROADCAST_VOCAB_BYTES = 64 << 20
 # Upper bound of a character alphabet: every Unicode code point.
 MAX_ALPHABET = 0x110000
 
+# Rows that are read for characters before all others, which then need only be searched for new ones.
+ROWS_FOR_CHARS = 1000
+
 # Buckets a column can have at most: their numbers are exact as doubles.
 MAX_BUCKETS = 2 ** 53
 
@@ -144,11 +147,18 @@ def fit_category_vocab(kept: DataFrame, columns: list[str]) -> DataFrame:
     return ranked.select("column_name", "value", "id").persist()
 
 
-def char_prefixes(columns: list[ColumnSpec]) -> Column:
-    """All characters in the first max_length code points of each text column."""
-    parts = [F.coalesce(F.split(F.substring(F.col(c.name), 1, int(c.max_length)), ""),
-                        F.array().cast("array<string>")) for c in columns]
-    return F.array_distinct(F.flatten(F.array(*parts)))
+def char_prefixes(columns: list[ColumnSpec], known_chars: str = "") -> Column:
+    """The distinct characters in the first max_length code points of each text column, without the known ones."""
+    prefixes = F.concat(*[F.coalesce(F.substring(F.col(c.name), 1, int(c.max_length)), F.lit("")) for c in columns])
+    return F.array_distinct(F.split(F.translate(prefixes, known_chars, ""), ""))
+
+
+def some_chars(kept: DataFrame, columns: list[ColumnSpec]) -> str:
+    """The characters in the text prefixes of a few rows, which are most of those that all rows hold."""
+    if not columns:
+        return ""
+    few = kept.select(char_prefixes(columns).alias("chars")).limit(ROWS_FOR_CHARS)
+    return "".join(sorted(r["ch"] for r in few.select(F.explode("chars").alias("ch")).distinct().collect()))
 
 
 def fit_alphabet(kept: DataFrame, columns: list[ColumnSpec]) -> str:
@@ -191,15 +201,15 @@ def fit_bucket_bounds(kept: DataFrame, columns: list[ColumnSpec]) -> dict[str, B
     return out
 
 
-def fit_cells(kept: DataFrame, spec: FeatureSpec) -> DataFrame:
+def fit_cells(kept: DataFrame, spec: FeatureSpec, known_chars: str = "") -> DataFrame:
     """Everything fitting needs, from one scan: (kind, column_name, value, max_scaled, negatives).
 
     Every kept row emits one cell per category column (its value, null read
-    as 'null'), one per distinct character of the text prefixes, and one per
-    bucket column (its scaled value). One aggregation on (kind, column_name,
-    value), combined map-side, leaves the distinct category values, the
-    distinct characters, and per bucket column its largest scaled value and
-    its count of negatives.
+    as 'null'), one per distinct character of the text prefixes that is not
+    among `known_chars`, and one per bucket column (its scaled value). One
+    aggregation on (kind, column_name, value), combined map-side, leaves the
+    distinct category values, those characters, and per bucket column its
+    largest scaled value and its count of negatives.
     """
     none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
     fixed = []
@@ -216,7 +226,7 @@ def fit_cells(kept: DataFrame, spec: FeatureSpec) -> DataFrame:
         arrays.append(F.array(*fixed))
     text = spec.of_type(CHARS)
     if text:
-        arrays.append(F.transform(F.filter(char_prefixes(text), lambda ch: ch != ""),
+        arrays.append(F.transform(F.filter(char_prefixes(text, known_chars), lambda ch: ch != ""),
                                   lambda ch: F.struct(F.lit("char").alias("kind"), none_s.alias("column_name"),
                                                       ch.alias("value"), none_d.alias("scaled"))))
     if not arrays:
@@ -231,7 +241,8 @@ def fit_encoders(kept: DataFrame, spec: FeatureSpec) -> EncoderState:
     """Fit every encoder of the spec on kept rows (see cleaning.kept_rows) in one scan."""
     spark = kept.sparkSession
     prepare_wide_plans(spark)
-    cells = cut_lineage(fit_cells(kept, spec))
+    known = some_chars(kept, spec.of_type(CHARS))
+    cells = cut_lineage(fit_cells(kept, spec, known))
     cats = [c.name for c in spec.of_type(CATEGORY)]
     if cats:
         distinct = cells.filter(F.col("kind") == "category").select("column_name", "value")
@@ -240,7 +251,7 @@ def fit_encoders(kept: DataFrame, spec: FeatureSpec) -> EncoderState:
     else:
         vocab = spark.createDataFrame([], "column_name string, value string, id bigint")
     found = vocabulary_sizes(cells.filter(F.col("kind") == "category"))
-    chars = sorted(r["value"] for r in cells.filter(F.col("kind") == "char").select("value").collect())
+    chars = sorted({*known, *(r["value"] for r in cells.filter(F.col("kind") == "char").select("value").collect())})
     if len(chars) > MAX_ALPHABET:
         raise ValueError(f"character vocabulary of {len(chars)} entries exceeds the Unicode range")
     bounds = {r["column_name"]: r for r in cells.filter(F.col("kind") == "bucket").collect()}

@@ -4,7 +4,10 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from featurecast.operators import encoding
+from featurecast.operators.cleaning import kept_rows
 from featurecast.plans import encoding_jobs, export_jobs, file_jobs, profile_jobs, request_jobs, training_jobs
 from featurecast.plans.forecast_jobs import forecast_error_by_revision, tune_model_settings
 
@@ -135,3 +138,14 @@ def test_drift_of_files_against_a_history(spark):
         ("a.csv", "s"): ("string", "string", None, None, None, None, pytest.approx(100 / 3), pytest.approx(s_expected), False, False, True),
         ("a.csv", "new"): ("integer", None, 1.0, None, 1.0, None, pytest.approx(100 / 3), None, False, False, False),
         ("b.csv", "n"): (None, "integer", None, 1.0, None, 10.0, None, None, False, False, False)}
+
+
+def test_characters_are_found_beyond_the_rows_read_first(spark, small, monkeypatch):
+    monkeypatch.setattr(encoding, "ROWS_FOR_CHARS", 1)
+    fitted = encoding_jobs.fit_on_sales(spark, small, 1)
+    kept = kept_rows(fitted.sales, fitted.spec).withColumn("item_name", F.char(F.col("line_no") % 20 + 97))
+    letters = "".join(chr(n + 97) for n in range(20) if n % 4 != 3)
+    assert encoding.fit_encoders(kept, fitted.spec).alphabet == letters
+    # Known characters make no cells.
+    cells = encoding.fit_cells(kept, fitted.spec, letters[1:]).filter("kind = 'char'")
+    assert [r["value"] for r in cells.collect()] == [letters[0]]
