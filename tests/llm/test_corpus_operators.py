@@ -304,3 +304,13 @@ def test_vector_search_in_rounds_equals_brute_force(spark, monkeypatch):
         score = (rows[ids] * rows[query]).sum(axis=1)
         best = [i for i in np.lexsort((ids, -score)) if ids[i] != query][:20]
         assert [(r["vec_id"], r["score"]) for r in got if r["query_id"] == query] == [(ids[i], score[i]) for i in best]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 95])
+def test_similar_signatures_share_a_posting_of_several_coordinates(percent):
+    needed, rng = near_duplicates.matches_needed(percent), np.random.default_rng(5)
+    postings = near_duplicates.posted_coordinates(needed)
+    assert all(len(together) == min(needed, 2) for together in postings)
+    for _ in range(300):
+        agreeing = set(rng.permutation(near_duplicates.COORDINATES)[:needed].tolist())
+        assert any(agreeing.issuperset(together) for together in postings)
