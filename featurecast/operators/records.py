@@ -1,8 +1,8 @@
 """Record-level merges: collapsing exported copies and keeping the current revision.
 
-Both are single aggregations with map-side combining, so a key that holds a
-large share of the rows is reduced on each map task before the shuffle and
-never gathers its raw rows in one place.
+Both aggregate with map-side combining, so a key that holds a large share of
+the rows is reduced on each map task before the shuffle and never gathers its
+raw rows in one place.
 """
 
 from __future__ import annotations
@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurecast.session import cut_lineage
+
+# Hashes of repeated rows are broadcast up to this many.
+MOST_BROADCAST_HASHES = 4_000_000
+
 
 def collapse_copies(df: DataFrame, key: str) -> DataFrame:
     """One row per group of rows equal in every column but `key` (nulls equal).
@@ -17,8 +22,15 @@ def collapse_copies(df: DataFrame, key: str) -> DataFrame:
     Keeps all columns, with `key` the smallest in the group, plus n_copies.
     """
     others = [c for c in df.columns if c != key]
-    return (df.groupBy(*others).agg(F.min(key).alias(key), F.count(F.lit(1)).alias("n_copies"))
-            .select(key, *others, "n_copies"))
+    # Only rows whose hash is there twice can have copies, and only these are shuffled with their texts.
+    hashed = df.withColumn("_hash", F.xxhash64(F.lit(0), *others))
+    repeated = cut_lineage(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    if repeated.count() <= MOST_BROADCAST_HASHES:
+        repeated = F.broadcast(repeated)
+    single = hashed.join(repeated, "_hash", "left_anti").select(key, *others, F.lit(1).cast("long").alias("n_copies"))
+    collapsed = (hashed.join(repeated, "_hash", "left_semi").groupBy(*others)
+                 .agg(F.min(key).alias(key), F.count(F.lit(1)).alias("n_copies")))
+    return single.unionByName(collapsed)
 
 
 def latest_revisions(df: DataFrame, key: str = "request_id", revision: str = "revision") -> DataFrame:

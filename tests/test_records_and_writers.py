@@ -2,6 +2,7 @@
 
 import pytest
 
+from featurecast.operators import records
 from featurecast.operators.records import collapse_copies, latest_revisions, merge_revisions
 from featurecast.sources.writers import read_csv, write_csv
 
@@ -22,6 +23,16 @@ def test_latest_revision_any_batch_split(spark):
     assert {tuple(r) for r in again.collect()} == expected
 
 
+@pytest.mark.parametrize("most", [0, 100])
+def test_collapse_copies_with_and_without_broadcast(spark, monkeypatch, most):
+    monkeypatch.setattr(records, "MOST_BROADCAST_HASHES", most)
+    # Nulls do not count in hashes: the first four rows have the same one.
+    rows = [(4, "a", None), (3, None, "a"), (None, None, "a"), (4, "a", None), (5, "b", "a"), (5, "c", "a")]
+    df = spark.createDataFrame(rows, "line_no long, x string, y string")
+    got = sorted(tuple(r) for r in collapse_copies(df, "line_no").collect())
+    assert got == sorted([(4, "a", None, 2), (3, None, "a", 2), (5, "b", "a", 1), (5, "c", "a", 1)])
+
+
 def test_collapse_copies_brute_force(spark):
     rows = [(1, "a", None), (2, "a", None), (3, "a", ""), (4, "A", None), (5, "a", None)]
     df = spark.createDataFrame(rows, "line_no long, x string, y string")
