@@ -4,6 +4,7 @@ import pytest
 
 from featurecast.operators import records
 from featurecast.operators.records import collapse_copies, latest_revisions, merge_revisions
+from featurecast.sources import writers
 from featurecast.sources.writers import read_csv, write_csv
 
 REQ_SCHEMA = "request_id long, revision int, price string"
@@ -54,6 +55,14 @@ def test_text_survives_csv(spark, tmp_path):
         assert sorted(tuple(r) for r in back.collect()) == rows
 
 
+def test_csv_files_are_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(writers, "ROWS_PER_FILE", 3)
+    write_csv(spark.range(8).coalesce(1), str(tmp_path / "rows"))
+    sizes = [len(f.read_text().splitlines()) - 1 for f in (tmp_path / "rows").glob("part-*")]
+    assert sorted(sizes) == [2, 3, 3]
+    assert read_csv(spark, str(tmp_path / "rows"), "id long").count() == 8
+
+
 def test_only_a_missing_table_reads_as_none(spark, tmp_path):
     from featurecast.sources.tables import read_if_there
 
