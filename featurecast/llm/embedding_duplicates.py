@@ -4,8 +4,10 @@ Vectors are compared only within their label. Labels with many vectors are cut
 into cells around centres that spherical k-means finds on a bounded sample. A
 vector lives in its nearest cell and also visits every cell that a vector close
 enough to it could live in, which the plane between two centres decides; so no
-link is lost at a border. Cells are compared as products of blocks of bounded
-size. Equal vectors are compared once and counted as often as they occur.
+link is lost at a border. In many dimensions most vectors visit most cells, so
+they are sent once to each region of several cells, not to each cell. Regions are
+compared as products of blocks of bounded size. Equal vectors are compared once and
+counted as often as they occur.
 """
 
 from __future__ import annotations
@@ -14,19 +16,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurecast.llm.components import connected
 from featurecast.llm.tables import store
 from featurecast.llm.vectors import k_means, nearest, stacked, unit, usable
 
-#: Vectors a cell should hold, cells there are at most, sampled vectors per cell, and vectors in a block.
-CELL_ROWS, MOST_CELLS, SAMPLED, BLOCK_ROWS = 1000, 2000, 24, 1500
+#: Vectors a cell should hold, cells there are at most, and sampled vectors per cell.
+CELL_ROWS, MOST_CELLS, SAMPLED = 1000, 2000, 24
+#: Vectors in a block and numbers they hold together at most, and products that a task holds at a time.
+BLOCK_ROWS, BLOCK_NUMBERS, PRODUCTS = 48_000, 3_000_000, 2_000_000
 
 
-def fit_cells(nodes: DataFrame) -> dict[str, np.ndarray]:
-    """Centres for each label with more than one cell.
+def fit_cells(nodes: DataFrame) -> tuple[dict[str, np.ndarray], int]:
+    """Centres for each label with more than one cell, and the vectors that a cell should hold.
 
     The sample is picked by hash and holds about ``SAMPLED`` vectors for each
     of at most ``MOST_CELLS`` cells, whatever the size of the table.
@@ -39,18 +43,50 @@ def fit_cells(nodes: DataFrame) -> dict[str, np.ndarray]:
     large = nodes.groupBy("group").count().where(F.col("count") > per_cell).select("group")
     sample = nodes.where(picked).join(large, "group").select("group", "node", "vector").toPandas()
     return {group: k_means(unit(stacked(rows.sort_values("node")["vector"])), -(-sizes[group] // per_cell), True)
-            for group, rows in sample.groupby("group")}
+            for group, rows in sample.groupby("group")}, per_cell
 
 
-def spanning(linked: np.ndarray) -> np.ndarray:
-    """For links between rows and columns: the column that each row's component is named by, or -1 for none."""
-    names = np.arange(linked.shape[1])
-    while True:
-        of_rows = np.where(linked, names, linked.shape[1]).min(axis=1)
-        of_columns = np.minimum(names, np.where(linked, of_rows[:, None], linked.shape[1]).min(axis=0))
-        if (of_columns == names).all():
-            return np.where(of_rows < linked.shape[1], of_rows, -1), names
-        names = of_columns
+def joined(names: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Columns named by the smallest of their component, after links (sorted by row) join those that share a row."""
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    sizes = np.diff(starts, append=len(rows))
+    while len(rows):
+        least = np.repeat(np.minimum.reduceat(names[columns], starts), sizes)
+        renamed = np.arange(len(names))
+        np.minimum.at(renamed, names[columns], least)
+        if (renamed[names] == names).all():
+            break
+        names = renamed[names]
+    return names
+
+
+def links_between(own: pd.DataFrame, met: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links of vectors with those that visit their cells: (node, other, links).
+
+    ``links`` counts the other vectors that a node is linked with. Rows connect what is
+    linked, without naming every pair.
+    """
+    ids, others, copies = own["node"].to_numpy(), met["node"].to_numpy(), met["copies"].to_numpy()
+    points, candidates = unit(stacked(own["vector"])), unit(stacked(met["vector"]))
+    homes = np.array([cells[0] for cells in own["cells"]])
+    visitors, visited = np.repeat(np.arange(len(met)), met["cells"].map(len)), np.concatenate(met["cells"].to_list())
+    names, first, links = np.arange(len(met)), np.full(len(own), -1), np.zeros(len(own), np.int64)
+    for cell in np.unique(homes):
+        near = visitors[visited == cell]
+        there, residents = candidates[near].T, np.flatnonzero(homes == cell)
+        step = max(1, PRODUCTS // max(1, len(near)))
+        for start in range(0, len(residents), step):
+            part = residents[start:start + step]
+            rows, columns = np.nonzero(points[part] @ there >= similarity)
+            rows, columns = part[rows], near[columns]
+            different = ids[rows] != others[columns]
+            rows, columns = rows[different], columns[different]
+            links += np.bincount(rows, copies[columns], len(own)).astype(np.int64)
+            names = joined(names, rows, columns)
+            first[rows] = columns
+    linked, moved = first >= 0, names != np.arange(len(met))
+    return pd.concat([pd.DataFrame({"node": ids[linked], "other": others[names[first[linked]]], "links": links[linked]}),
+                      pd.DataFrame({"node": others[moved], "other": others[names[moved]], "links": 0})])
 
 
 def group_vectors(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
@@ -66,59 +102,71 @@ def group_vectors(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
     """
     group = F.when(usable("embedding") & F.col("label").isNotNull(),
                    F.concat_ws(":", F.size("embedding"), F.col("label").cast("string")))
-    rows = vectors.select("vec_id", group.alias("group"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = vectors.select("vec_id", group.alias("group"), F.col("embedding").alias("vector"))
     rows = rows.withColumn("node", F.when(F.col("group").isNotNull(), F.xxhash64("group", "vector")))
     nodes = store(rows.where("group is not null").groupBy("group", "node", "vector").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("vec_id")), "vectors")
-    cells = fit_cells(nodes)
+    cells, per_cell = fit_cells(nodes)
     reach = np.sqrt(2 - 2 * similarity) + 1e-9
 
     def place(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        apart = {}
         for groups, values in columns:
             out = np.empty(len(groups), object)
             for name, own in groups.groupby(groups):
-                at = groups.index.get_indexer(own.index)
+                every = groups.index.get_indexer(own.index)
                 if name not in cells:
-                    for i in at:
+                    for i in every:
                         out[i] = [0]
                     continue
-                points, centres = unit(stacked(values.iloc[at])), cells[name]
-                home, near = nearest(points, centres, True), points @ centres.T
-                apart = np.linalg.norm(centres[home][:, None, :] - centres[None, :, :], axis=2)
-                visits = near[np.arange(len(at)), home][:, None] - near <= reach * apart
-                for i, h, v in zip(at, home, visits):
-                    out[i] = [int(h), *(int(c) for c in np.flatnonzero(v) if c != h)]
+                centres = cells[name]
+                if name not in apart:
+                    apart[name] = np.stack([np.linalg.norm(centres - centre, axis=1) for centre in centres])
+                for at in np.array_split(every, -(-len(every) // 1000)):
+                    points = unit(stacked(values.iloc[at]))
+                    home, near = nearest(points, centres, True), points @ centres.T
+                    visits = near[np.arange(len(at)), home][:, None] - near <= reach * apart[name][home]
+                    for i, h, v in zip(at, home, visits):
+                        out[i] = [int(h), *(int(c) for c in np.flatnonzero(v) if c != h)]
             yield pd.Series(out)
 
-    placed = store(nodes.withColumn("cells", F.pandas_udf(place, "array<int>")("group", "vector"))
-                   .select("group", "node", "vector", "copies", F.posexplode("cells").alias("visit", "cell")), "cells")
-    # A cell's vectors fall into blocks by hash; every block of residents meets every block.
-    sizes = placed.groupBy("group", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    dealt = placed.join(sizes, ["group", "cell"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    columns = ["group", "cell", "node", "vector", "copies"]
-    residents = dealt.where("visit = 0").select(*columns, F.lit(True).alias("resident"), F.col("block").alias("row"), every.alias("column"))
-    others = dealt.select(*columns, F.lit(False).alias("resident"), F.col("block").alias("column"), every.alias("row"))
+    placed = store(nodes.select("group", "node", "vector", "copies", F.pandas_udf(place, "array<int>")("group", "vector").alias("cells")), "cells")
+
+    def region_of(cell: Column) -> Column:
+        return F.floor(cell / max(1, BLOCK_ROWS // per_cell)).cast("int")
+
+    sent = placed.withColumn("region", F.explode(F.array_distinct(F.transform("cells", region_of))))
+    sent = sent.withColumn("home", region_of(F.col("cells")[0]) == F.col("region"))
+    # A region's vectors fall into blocks by hash; every block of residents meets every block of visitors.
+    most = F.least(F.lit(BLOCK_ROWS), F.lit(BLOCK_NUMBERS) / F.substring_index("group", ":", 1).cast("int"))
+    sizes = sent.groupBy("group", "region").agg(F.count_if("home").alias("residents"), F.count("*").alias("all")).select(
+        "group", "region", *[F.greatest(F.ceil(F.col(n) / most), F.lit(1)).cast("int").alias(blocks)
+                             for n, blocks in (("residents", "rows"), ("all", "columns"))])
+    block, hashed = F.col("block"), F.xxhash64("node")
+
+    def resident(block: Column) -> Column:
+        return F.col("home") & (block % F.col("rows") == F.pmod(hashed, "rows"))
+
+    def visitor(block: Column) -> Column:
+        return F.floor(block / F.col("rows")) == F.pmod(hashed, "columns")
+
+    blocks = F.filter(F.sequence(F.lit(0), F.col("rows") * F.col("columns") - 1), lambda b: resident(b) | visitor(b))
+    dealt = (sent.join(sizes, ["group", "region"]).withColumn("block", F.explode(blocks))
+             .select("group", "region", "block", "node", "vector", "copies", resident(block).alias("resident"), visitor(block).alias("visitor"),
+                     F.filter("cells", lambda cell: region_of(cell) == F.col("region")).alias("cells")))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        own, met = frame[frame["resident"]], frame[~frame["resident"]]
+        own, met = frame[frame["resident"]], frame[frame["visitor"]]
         if own.empty or met.empty:
             return pd.DataFrame({"node": [], "other": [], "links": []})
-        linked = unit(stacked(own["vector"])) @ unit(stacked(met["vector"])).T >= similarity
-        ids, others = own["node"].to_numpy(), met["node"].to_numpy()
-        linked |= ids[:, None] == others[None, :]
-        names, renamed = spanning(linked)
-        counts = linked @ met["copies"].to_numpy()
-        found = pd.DataFrame({"node": ids, "other": np.where(names >= 0, others[names], ids), "links": counts})
-        moved = renamed != np.arange(len(others))
-        return pd.concat([found, pd.DataFrame({"node": others[moved], "other": others[renamed[moved]], "links": 0})])
-
-    compared = store(residents.unionByName(others).groupBy("group", "cell", "row", "column")
-                     .applyInPandas(compare, "node long, other long, links long"), "compared")
+        return links_between(own, met, similarity)
+
+    compared = store(dealt.groupBy("group", "region", "block").applyInPandas(compare, "node long, other long, links long"), "compared")
     groups = connected(compared.select("node", "other").where("node != other"))
-    counts = compared.groupBy("node").agg((F.sum("links") - 1).alias("n_links"))
-    named = nodes.select("node", "vec_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    named = named.join(named.groupBy("root").agg(F.min("vec_id").alias("component_id")), "root").join(counts, "node")
+    counts = compared.groupBy("node").agg(F.sum("links").alias("links"))
+    named = nodes.select("node", "vec_id", "copies").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = (named.join(named.groupBy("root").agg(F.min("vec_id").alias("component_id")), "root").join(counts, "node", "left")
+             .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1))
     return (rows.select("vec_id", "node").join(named.select("node", "n_links", "component_id"), "node", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))

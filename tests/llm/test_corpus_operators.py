@@ -264,9 +264,33 @@ def vectors(spark):
     return np.array(rows), spark.createDataFrame(table + odd, VECTORS)
 
 
+def test_vectors_are_sent_once_to_each_region_of_cells(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "CELL_ROWS", 20)
+    sent, links_between = spark.sparkContext.accumulator(0), embedding_duplicates.links_between
+
+    def counted(own, met, similarity):
+        sent.add(len(own) + len(met))
+        return links_between(own, met, similarity)
+
+    monkeypatch.setattr(embedding_duplicates, "links_between", counted)
+    points = np.random.default_rng(3).normal(size=(900, 32)).tolist()
+    table = spark.createDataFrame([(i, v, "0", 0) for i, v in enumerate(points)], VECTORS)
+    assert embedding_duplicates.group_vectors(table).where("n_links > 0").isEmpty()
+    assert 0 < sent.value <= 2 * len(points)
+
+
+@pytest.mark.parametrize("cell_rows, block_rows", [(20, 100), (20, 1000)])
+def test_vector_groups_in_regions_equal_brute_force(spark, monkeypatch, cell_rows, block_rows):
+    check_vector_groups(spark, monkeypatch, cell_rows, block_rows)
+
+
 def test_vector_groups_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(embedding_duplicates, "CELL_ROWS", 40)
-    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 30)
+    check_vector_groups(spark, monkeypatch, 40, 30)
+
+
+def check_vector_groups(spark, monkeypatch, cell_rows, block_rows):
+    monkeypatch.setattr(embedding_duplicates, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", block_rows)
     rows, table = vectors(spark)
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     label = np.arange(len(rows)) % 3
