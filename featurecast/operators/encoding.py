@@ -20,8 +20,11 @@ small and left to the planner (shuffle join, AQE skew handling) beyond.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +48,12 @@ BROADCAST_VOCAB_BYTES = 64 << 20
 # Upper bound of a character alphabet: every Unicode code point.
 MAX_ALPHABET = 0x110000
 
-# Rows that are read for characters before all others, which then need only be searched for new ones.
+# Rows whose texts are searched for characters at a time.
 ROWS_FOR_CHARS = 1000
 
+# Distinct values of a category column that a task holds before it passes them on.
+VALUES_HELD = 50_000
+
 # Buckets a column can have at most: their numbers are exact as doubles.
 MAX_BUCKETS = 2 ** 53
 
@@ -147,18 +153,14 @@ def fit_category_vocab(kept: DataFrame, columns: list[str]) -> DataFrame:
     return ranked.select("column_name", "value", "id").persist()
 
 
-def char_prefixes(columns: list[ColumnSpec], known_chars: str = "") -> Column:
-    """The distinct characters in the first max_length code points of each text column, without the known ones."""
-    prefixes = F.concat(*[F.coalesce(F.substring(F.col(c.name), 1, int(c.max_length)), F.lit("")) for c in columns])
-    return F.array_distinct(F.split(F.translate(prefixes, known_chars, ""), ""))
+def text_prefixes(columns: list[ColumnSpec]) -> Column:
+    """The first max_length code points of each text column, joined."""
+    return F.concat(*[F.coalesce(F.substring(F.col(c.name), 1, int(c.max_length)), F.lit("")) for c in columns])
 
 
-def some_chars(kept: DataFrame, columns: list[ColumnSpec]) -> str:
-    """The characters in the text prefixes of a few rows, which are most of those that all rows hold."""
-    if not columns:
-        return ""
-    few = kept.select(char_prefixes(columns).alias("chars")).limit(ROWS_FOR_CHARS)
-    return "".join(sorted(r["ch"] for r in few.select(F.explode("chars").alias("ch")).distinct().collect()))
+def char_prefixes(columns: list[ColumnSpec]) -> Column:
+    """The distinct characters in the first max_length code points of each text column."""
+    return F.array_distinct(F.split(text_prefixes(columns), ""))
 
 
 def fit_alphabet(kept: DataFrame, columns: list[ColumnSpec]) -> str:
@@ -204,45 +206,58 @@ def fit_bucket_bounds(kept: DataFrame, columns: list[ColumnSpec]) -> dict[str, B
 def fit_cells(kept: DataFrame, spec: FeatureSpec, known_chars: str = "") -> DataFrame:
     """Everything fitting needs, from one scan: (kind, column_name, value, max_scaled, negatives).
 
-    Every kept row emits one cell per category column (its value, null read
-    as 'null'), one per distinct character of the text prefixes that is not
-    among `known_chars`, and one per bucket column (its scaled value). One
-    aggregation on (kind, column_name, value), combined map-side, leaves the
-    distinct category values, those characters, and per bucket column its
-    largest scaled value and its count of negatives.
+    There is one row for each distinct value of every category column (null read
+    as 'null'), one for each character of the text prefixes that is not among
+    `known_chars`, and one per bucket column with its largest scaled value and its
+    count of negatives. Tasks reduce their Arrow batches column by column before
+    Spark aggregates by (kind, column_name, value), so that most cells never become
+    rows of their own.
     """
-    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
-    fixed = []
-    for c in spec.columns:
-        if c.encoder_type == CATEGORY:
-            fixed.append(F.struct(F.lit("category").alias("kind"), F.lit(c.name).alias("column_name"),
-                                  F.coalesce(F.col(c.name), F.lit("null")).alias("value"),
-                                  none_d.alias("scaled")))
-        elif c.encoder_type == BUCKET:
-            fixed.append(F.struct(F.lit("bucket").alias("kind"), F.lit(c.name).alias("column_name"),
-                                  none_s.alias("value"), bucket_scaled(c.name, c.coeff).alias("scaled")))
-    arrays = []
-    if fixed:
-        arrays.append(F.array(*fixed))
-    text = spec.of_type(CHARS)
+    schema = "kind string, column_name string, value string, max_scaled double, negatives bigint"
+    cells = pa.schema([("kind", pa.string()), ("column_name", pa.string()), ("value", pa.string()),
+                       ("max_scaled", pa.float64()), ("negatives", pa.int64())])
+    categories, buckets, text = ([c.name for c in spec.of_type(kind)] for kind in (CATEGORY, BUCKET, CHARS))
+    columns = [F.col(c).alias(f"k{n}") for n, c in enumerate(categories)]
+    columns += [bucket_scaled(c.name, c.coeff).alias(f"b{n}") for n, c in enumerate(spec.of_type(BUCKET))]
     if text:
-        arrays.append(F.transform(F.filter(char_prefixes(text, known_chars), lambda ch: ch != ""),
-                                  lambda ch: F.struct(F.lit("char").alias("kind"), none_s.alias("column_name"),
-                                                      ch.alias("value"), none_d.alias("scaled"))))
-    if not arrays:
-        return kept.sparkSession.createDataFrame(
-            [], "kind string, column_name string, value string, max_scaled double, negatives bigint")
-    cells = kept.select(F.inline(arrays[0] if len(arrays) == 1 else F.concat(*arrays)))
-    return (cells.groupBy("kind", "column_name", "value")
-            .agg(F.max("scaled").alias("max_scaled"), F.count_if(F.col("scaled") < 0).alias("negatives")))
+        columns.append(text_prefixes(spec.of_type(CHARS)).alias("text"))
+    if not columns:
+        return kept.sparkSession.createDataFrame([], schema)
+
+    def made(kind: str, column: str | None, values: pa.Array, scaled: float | None = None, negatives: int = 0) -> pa.RecordBatch:
+        fixed = (pa.repeat(pa.scalar(value, t), len(values)) for value, t in
+                 ((kind, pa.string()), (column, pa.string()), (scaled, pa.float64()), (negatives, pa.int64())))
+        kinds, names, largest, below = fixed
+        return pa.RecordBatch.from_arrays([kinds, names, values, largest, below], schema=cells)
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {name: pa.array([], pa.string()) for name in categories}
+        chars: set[str] = set()
+        for batch in batches:
+            for n, name in enumerate(categories):
+                values = batch.column(f"k{n}").fill_null("null").unique()
+                held[name] = pa.concat_arrays([held[name], values]).unique()
+                if len(held[name]) > VALUES_HELD:
+                    yield made("category", name, held[name])
+                    held[name] = held[name].slice(0, 0)
+            for n, name in enumerate(buckets if batch.num_rows else []):
+                scaled = batch.column(f"b{n}")
+                yield made("bucket", name, pa.nulls(1, pa.string()), pc.max(scaled).as_py(), pc.sum(pc.less(scaled, 0.0)).as_py())
+            for start in range(0, batch.num_rows if text else 0, ROWS_FOR_CHARS):
+                chars.update("".join(batch.column("text").slice(start, ROWS_FOR_CHARS).to_pylist()))
+        for name, values in held.items():
+            yield made("category", name, values)
+        yield made("char", None, pa.array(sorted(chars.difference(known_chars)), pa.string()))
+
+    return (kept.select(*columns).mapInArrow(reduce, schema).groupBy("kind", "column_name", "value")
+            .agg(F.max("max_scaled").alias("max_scaled"), F.sum("negatives").alias("negatives")))
 
 
 def fit_encoders(kept: DataFrame, spec: FeatureSpec) -> EncoderState:
     """Fit every encoder of the spec on kept rows (see cleaning.kept_rows) in one scan."""
     spark = kept.sparkSession
     prepare_wide_plans(spark)
-    known = some_chars(kept, spec.of_type(CHARS))
-    cells = cut_lineage(fit_cells(kept, spec, known))
+    cells = cut_lineage(fit_cells(kept, spec))
     cats = [c.name for c in spec.of_type(CATEGORY)]
     if cats:
         distinct = cells.filter(F.col("kind") == "category").select("column_name", "value")
@@ -251,7 +266,7 @@ def fit_encoders(kept: DataFrame, spec: FeatureSpec) -> EncoderState:
     else:
         vocab = spark.createDataFrame([], "column_name string, value string, id bigint")
     found = vocabulary_sizes(cells.filter(F.col("kind") == "category"))
-    chars = sorted({*known, *(r["value"] for r in cells.filter(F.col("kind") == "char").select("value").collect())})
+    chars = sorted(r["value"] for r in cells.filter(F.col("kind") == "char").select("value").collect())
     if len(chars) > MAX_ALPHABET:
         raise ValueError(f"character vocabulary of {len(chars)} entries exceeds the Unicode range")
     bounds = {r["column_name"]: r for r in cells.filter(F.col("kind") == "bucket").collect()}

@@ -149,3 +149,14 @@ def test_characters_are_found_beyond_the_rows_read_first(spark, small, monkeypat
     # Known characters make no cells.
     cells = encoding.fit_cells(kept, fitted.spec, letters[1:]).filter("kind = 'char'")
     assert [r["value"] for r in cells.collect()] == [letters[0]]
+
+
+def test_fitting_makes_no_row_for_every_cell(spark, small, monkeypatch, capsys):
+    monkeypatch.setattr(encoding, "VALUES_HELD", 1)
+    fitted = encoding_jobs.fit_on_sales(spark, small, 1)
+    kept = kept_rows(fitted.sales, fitted.spec)
+    cells = encoding.fit_cells(kept, fitted.spec)
+    cells.explain()
+    assert "Generate" not in capsys.readouterr().out
+    stores = {r["value"] for r in cells.filter("column_name = 'store_id'").collect()}
+    assert stores == {r[0] or "null" for r in kept.select("store_id").collect()}
