@@ -13,6 +13,8 @@ Categories are dictionary lookups and live in operators.encoding as joins.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -94,48 +96,26 @@ def bucket_is_bad(c: str | Column) -> Column:
     return is_bad_number_cell(c)
 
 
-# Character ids travel through `translate` as code points of the supplementary
-# private use area A, one code point per base-ID_BASE digit of the id.
-ID_BASE = 65534
-ID_PLANE = 0xF0000
-
-
-def _id_digits(alphabet: str) -> list[str]:
-    """For each base-ID_BASE digit of the ids 1..C, the string mapping alphabet[k] to that digit."""
-    n = len(alphabet)
-    digits = 1
-    while ID_BASE ** digits <= n:
-        digits += 1
-    out = []
-    for d in range(digits):
-        out.append("".join(chr(ID_PLANE + ((k + 1) // ID_BASE ** d) % ID_BASE) for k in range(n)))
-    return out
-
-
 def char_ids(c: str | Column, max_length: int, alphabet: str) -> Column:
     """Array of max_length ids, one per character position of the cell.
 
     The id of a character is its 1-based position in `alphabet`, the fitted
     characters in code-point order; past-the-end, null and unseen characters
-    give the pad id 0. Each character is looked up in O(1) with `translate`;
-    two marker passes tell vocabulary characters from unseen ones exactly.
+    give the pad id 0. All characters of an Arrow batch are looked up at once, in
+    a table by code point.
     """
     length = int(max_length)
-    zeros = F.array_repeat(F.lit(0).cast("long"), length)
     if not alphabet:
-        return zeros
-    prefix = F.substring(col_of(c), 1, length)
-    n = len(alphabet)
-    marks_x = F.split(F.translate(prefix, alphabet, "X" * n), "")
-    marks_y = F.split(F.translate(prefix, alphabet, "Y" * n), "")
-    known = F.zip_with(marks_x, marks_y, lambda x, y: (x == "X") & (y == "Y"))
-    value = None
-    for d, digit_map in enumerate(_id_digits(alphabet)):
-        digits = F.split(F.translate(prefix, alphabet, digit_map), "")
-        term = F.transform(digits, lambda ch: (F.ascii(ch) - F.lit(ID_PLANE)).cast("long")
-                           * F.lit(ID_BASE ** d))
-        value = term if value is None else F.zip_with(value, term, lambda a, b: a + b)
-    ids = F.zip_with(known, value, lambda k, v: F.when(k, v).otherwise(F.lit(0).cast("long")))
-    used = F.length(prefix)
-    padded = F.concat(F.slice(ids, 1, used), F.array_repeat(F.lit(0).cast("long"), F.lit(length) - used))
-    return F.coalesce(padded, zeros)
+        return F.array_repeat(F.lit(0).cast("long"), length)
+
+    def ids(texts: pa.Array) -> pa.Array:
+        known = np.frombuffer(alphabet.encode("utf-32-le"), "<u4")
+        table = np.zeros(int(known.max()) + 2, np.int64)
+        table[known] = np.arange(1, len(known) + 1)
+        cells = texts.fill_null("").to_pylist()
+        chars = np.frombuffer("".join([cell.ljust(length) for cell in cells]).encode("utf-32-le"), "<u4")
+        found = table[np.minimum(chars, len(table) - 1)].reshape(len(cells), length)
+        found[np.arange(length) >= np.fromiter(map(len, cells), np.int64, len(cells))[:, None]] = 0
+        return pa.ListArray.from_arrays(np.arange(0, found.size + 1, length, dtype=np.int32), found.ravel())
+
+    return F.arrow_udf(ids, "array<long>")(F.substring(col_of(c), 1, length))

@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from featurecast.functions.encoders import char_ids
 from featurecast.operators import encoding
 from featurecast.operators.cleaning import kept_rows
 from featurecast.plans import encoding_jobs, export_jobs, file_jobs, profile_jobs, request_jobs, training_jobs
@@ -160,3 +161,11 @@ def test_fitting_makes_no_row_for_every_cell(spark, small, monkeypatch, capsys):
     assert "Generate" not in capsys.readouterr().out
     stores = {r["value"] for r in cells.filter("column_name = 'store_id'").collect()}
     assert stores == {r[0] or "null" for r in kept.select("store_id").collect()}
+
+
+def test_characters_are_looked_up_without_a_function_per_character(spark, capsys):
+    cells = spark.createDataFrame([("b\U0001F600a?",), ("\0b",), ("abcabc",), ("",), (None,)], "cell string")
+    ids = cells.select(char_ids("cell", 4, "\0 ab\U0001F600").alias("ids"))
+    assert [r["ids"] for r in ids.collect()] == [[4, 5, 3, 0], [1, 4, 0, 0], [3, 4, 0, 3], [0] * 4, [0] * 4]
+    ids.explain()
+    assert "lambda" not in capsys.readouterr().out
