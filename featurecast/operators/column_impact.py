@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurecast.operators.encoding import EncoderState
-from featurecast.operators.model import Weights, concat_embeddings, id_matrix
+from featurecast.operators.model import Weights, concat_embeddings, id_rows
 from featurecast.session import ship_library
 
 
@@ -54,14 +54,17 @@ def errors_without_columns(rows: DataFrame, weights: Weights, state: EncoderStat
     absent = fallback_ids(state)
     held = spark.sparkContext.broadcast((weights, list(absent.values())))
 
-    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
                 model, columns = held.value
-                sums = squared_errors(model, id_matrix(frame["features"], len(model.features)), frame["label"].to_numpy(float), columns)
-                yield pd.DataFrame({"nth": range(len(columns)), "n": len(frame), "all": sums[0], "without": sums[1:]})
+                labels = batch.column("label").to_numpy(zero_copy_only=False)
+                sums = squared_errors(model, id_rows(batch, "features", len(model.features)), labels, columns)
+                yield pa.RecordBatch.from_pydict({
+                    "nth": pa.array(range(len(columns)), pa.int32()), "n": [batch.num_rows] * len(columns),
+                    "all": [sums[0]] * len(columns), "without": sums[1:]})
 
-    sums = (rows.select("features", "label").mapInPandas(measure, "nth int, n long, all double, without double")
+    sums = (rows.select("features", "label").mapInArrow(measure, "nth int, n long, all double, without double")
             .groupBy("nth").agg(F.sum("n").alias("n"), F.sum("all").alias("all"), F.sum("without").alias("without")))
     columns = spark.createDataFrame([(n, c.position, c.name) for n, c in enumerate(state.spec.columns)],
                                     "nth int, position int, column_name string")

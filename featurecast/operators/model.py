@@ -10,7 +10,7 @@ output. Weights are stored as rows (tensor, row_id, vector):
 * ``hidden_bias``: one row of dim_hidden values;
 * ``output``: dim_hidden rows of one value; ``output_bias``: one row of one value.
 
-Scoring runs in ``mapInPandas``: the weights, whose size is checked against a
+Scoring runs in ``mapInArrow``: the weights, whose size is checked against a
 limit before they are gathered, are shipped once to the executors, and each
 Arrow batch of feature arrays is scored with vectorised NumPy.
 """
@@ -35,6 +35,9 @@ MAX_MODEL_BYTES = 536_870_912
 # Share of a batch from which on an id's rows are handled together.
 MOSTLY = 0.75
 
+# Embedding values that a batch may hold row by row while training, 16 MB of them.
+ROWWISE_VALUES = 1 << 21
+
 WEIGHT_ROW_SCHEMA = "tensor string, row_id bigint, vector array<double>"
 
 
@@ -216,6 +219,40 @@ def hidden_values(w: Weights, found: list[ColumnIds], n: int) -> np.ndarray:
     return out
 
 
+class RowEmbeddings:
+    """Concatenated embeddings of each row of a batch, all features looked up together.
+
+    This suits small batches, in which handling each feature by itself costs more
+    than the arithmetic. An id outside its table raises ValueError.
+    """
+
+    def __init__(self, w: Weights, ids: np.ndarray):
+        sizes = np.array([len(table) for table in w.embed])
+        outside = ((ids < 0) | (ids >= sizes)).any(axis=0)
+        if outside.any():
+            at = int(outside.argmax())
+            raise ValueError(f"{w.features[at]} has ids outside 0 to {sizes[at] - 1}")
+        firsts = np.cumsum(sizes) - sizes
+        cells = (ids + firsts).ravel()
+        self.order = np.argsort(cells)
+        ordered = cells[self.order]
+        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+        self.starts = np.flatnonzero(new)
+        found = ordered[self.starts]
+        self.cuts = [*np.searchsorted(found, firsts).tolist(), len(found)]
+        self.rows = [found[a:b] - first for a, b, first in zip(self.cuts, self.cuts[1:], firsts.tolist())]
+        places = np.empty(len(cells), np.int64)
+        places[self.order] = np.cumsum(new) - 1
+        tables = np.concatenate([table[own] for table, own in zip(w.embed, self.rows)])
+        self.values = np.take(tables, places, axis=0).reshape(len(ids), -1)
+
+    def summed(self, changes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each feature its distinct ids, and their sums of changes shaped like ``values``."""
+        cells = changes.reshape(len(self.order), -1)
+        sums = np.add.reduceat(np.take(cells, self.order, axis=0), self.starts, axis=0)
+        return [(own, sums[a:b]) for own, a, b in zip(self.rows, self.cuts, self.cuts[1:])]
+
+
 def forward(w: Weights, ids: np.ndarray) -> np.ndarray:
     """Outcome of each row of an (n, F) id matrix, without dropout."""
     if not len(ids):
@@ -230,6 +267,14 @@ def id_matrix(series: pd.Series, n_features: int) -> np.ndarray:
     return np.stack(series.to_numpy()).astype(np.int64)
 
 
+def id_rows(batch: pa.RecordBatch, column: str, n_features: int) -> np.ndarray:
+    """The (n, F) id matrix of an Arrow batch's array column, without an object per row."""
+    arrays = batch.column(column)
+    if arrays.null_count or not pc.all(pc.equal(pc.list_value_length(arrays), n_features), min_count=0).as_py():
+        raise ValueError(f"every row needs {n_features} feature ids")
+    return arrays.flatten().to_numpy(zero_copy_only=False).astype(np.int64, copy=False).reshape(-1, n_features)
+
+
 def score(df: DataFrame, w: Weights, keep: list[str], features_col: str = "features",
           outcome_col: str = "outcome") -> DataFrame:
     """Add the model's outcome to every row; batch size and row order do not matter."""
@@ -241,13 +286,11 @@ def score(df: DataFrame, w: Weights, keep: list[str], features_col: str = "featu
 
     def run(batches):
         weights = bw.value
-        for pdf in batches:
-            ids = id_matrix(pdf[features_col], n_features)
-            out = pdf[keep].copy()
-            out[outcome_col] = forward(weights, ids) if len(pdf) else np.zeros(0)
-            yield out
+        for batch in batches:
+            outcome = forward(weights, id_rows(batch, features_col, n_features))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], pa.array(outcome)], names=[*keep, outcome_col])
 
-    return df.select(*keep, features_col).mapInPandas(run, schema)
+    return df.select(*keep, features_col).mapInArrow(run, schema)
 
 
 def embed(df: DataFrame, w: Weights, keep: list[str], features_col: str = "features",

@@ -4,11 +4,13 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from featurecast.operators import training
 from featurecast.operators.metrics import checkpoint_selection, keep_checkpoints, regression_metrics
-from featurecast.operators.model import Weights, concat_embeddings, forward, init_weights, score
+from featurecast.operators.model import RowEmbeddings, Weights, concat_embeddings, forward, id_rows, init_weights, score
 from featurecast.operators.training import TrainConfig, _Adam, _train_step, changed_rows, packed, summed_blocks, train_regressor
 
 
@@ -102,6 +104,32 @@ def test_wide_models_train_without_a_row_of_embeddings_per_row():
     assert peak < 100e6
 
 
+def test_small_batches_look_all_features_up_together(monkeypatch):
+    rng = np.random.default_rng(6)
+    ids = np.stack([rng.integers(0, size, 300) for size in (3, 40, 1)], axis=1)
+    start, y, trained = init_weights(["a", "b", "c"], [3, 40, 1], 4, 8), rng.random(300), []
+    for limit in (training.ROWWISE_VALUES, 0):
+        monkeypatch.setattr(training, "ROWWISE_VALUES", limit)
+        w = start.copy()
+        optimiser = _Adam(w, 0.01)
+        for _ in range(5):
+            _train_step(w, optimiser, ids, y, 0.0, rng)
+        trained.append(np.concatenate([m.ravel() for _, m in w.tensors()]))
+    assert trained[0] == pytest.approx(trained[1], abs=1e-9)
+    assert np.abs(trained[0] - np.concatenate([m.ravel() for _, m in start.tensors()])).max() > 0.01
+    with pytest.raises(ValueError, match="b has ids outside 0 to 39"):
+        RowEmbeddings(start, np.array([[0, 40, 0]]))
+
+
+def test_ids_come_from_arrow_whole_rows_only():
+    batch = pa.RecordBatch.from_pydict({"features": [[1, 2], [3, 4], [5, 6]]})
+    assert id_rows(batch.slice(1), "features", 2).tolist() == [[3, 4], [5, 6]]
+    assert id_rows(batch.slice(3), "features", 2).shape == (0, 2)
+    for uneven in ([[1], [2, 3, 4]], [[1, 2], None]):
+        with pytest.raises(ValueError):
+            id_rows(pa.RecordBatch.from_pydict({"features": uneven}), "features", 2)
+
+
 def test_changes_of_shards_are_summed_by_weight_row():
     one = packed("embed_a", np.array([0, 5, 40_000]), np.full(3, 2.0), np.array([[1.0], [2.0], [3.0]]))
     two = packed("embed_a", np.array([5, 7]), np.full(2, 3.0), np.array([[10.0], [20.0]]))
