@@ -55,8 +55,13 @@ def prepare_wide_plans(spark: SparkSession) -> None:
     propagation re-derives those predicates at every join, which makes
     optimisation time grow steeply with the number of columns, so it is
     turned off for the session (a documented SQL setting; no result changes).
+
+    Code that Spark generates for such rows in one method exceeds the 8,000
+    bytes up to which the JVM compiles a method, and would be interpreted row by
+    row. With the limit lowered to that size, Spark generates smaller methods.
     """
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -113,3 +113,9 @@ def test_label_is_trimmed_number(spark):
     spec = FeatureSpec("quantity", ())
     got = {r["row_id"]: r[LABEL] for r in kept_rows(df, spec).collect()}
     assert got == {1: 12.0, 4: -3.0}
+
+
+def test_row_checks_are_generated_in_methods_that_the_jvm_compiles(spark):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    kept_rows(spark.createDataFrame([("1",)], f"{SPEC.target} string"), SPEC)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
