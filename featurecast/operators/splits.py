@@ -31,20 +31,24 @@ def rows_at(keys: DataFrame, order: list[str], positions: list[int]) -> list[tup
     return [tuple(r[c] for c in order) for r in found.orderBy("_pos").collect()]
 
 
-def holdout_sides(df: DataFrame, order_col: str, train_side: str = "train",
-                  holdout_side: str = "holdout") -> DataFrame:
-    """Add `side`: the first n div 10 * 9 rows in `order_col` order train, the rest are held out.
+def side_of(keys: DataFrame, order_col: str, train_side: str = "train", holdout_side: str = "holdout") -> Column:
+    """The side of each of the keys: the first n div 10 * 9 in `order_col` order train, the rest are held out.
 
     `order_col` must be unique. Fewer than 10 rows is an error, since the
-    training side would be empty. Only `order_col` is sorted, to find the first
-    row that is held out.
+    training side would be empty. `keys` is read several times.
     """
-    keys = df.select(order_col)
+    keys = keys.select(order_col)
     n = keys.count()
     if n < 10:
         raise SplitError(f"{n} rows: at least 10 are needed to hold out a tail")
     [(first,)] = rows_at(keys, [order_col], [n // 10 * 9])
-    return df.withColumn("side", F.when(F.col(order_col) < first, F.lit(train_side)).otherwise(F.lit(holdout_side)))
+    return F.when(F.col(order_col) < first, F.lit(train_side)).otherwise(F.lit(holdout_side))
+
+
+def holdout_sides(df: DataFrame, order_col: str, train_side: str = "train",
+                  holdout_side: str = "holdout") -> DataFrame:
+    """Add the rows' `side`, see `side_of`."""
+    return df.withColumn("side", side_of(df, order_col, train_side, holdout_side))
 
 
 def seeded_hash(seed: int, *cols: str | Column) -> Column:

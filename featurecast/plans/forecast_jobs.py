@@ -19,7 +19,7 @@ from featurecast.operators.encoding import EncoderState, encode, extend_categori
 from featurecast.operators.forecast_error import error_by_week, error_summary
 from featurecast.operators.model import Weights, model_size, score
 from featurecast.operators.records import latest_revisions
-from featurecast.operators.splits import holdout_sides, side_by_date
+from featurecast.operators.splits import side_by_date, side_of
 from featurecast.operators.training import train_regressor
 from featurecast.plans.encoding_jobs import REQUEST_KEYS, REQUESTS, SALES, spec_for
 from featurecast.plans.training_jobs import (
@@ -60,7 +60,8 @@ def continue_run(spark: SparkSession, run_dir: str, sales: DataFrame, new_dir: s
     """
     old, weights = load_run(spark, run_dir)
     kept = kept_rows(sales, old.spec)
-    sided = holdout_sides(kept, "line_no")
+    kept.select("line_no").write.parquet(f"{new_dir}/kept_lines")
+    sided = kept.withColumn("side", side_of(spark.read.parquet(f"{new_dir}/kept_lines"), "line_no"))
     state = extend_categories(old.state, kept)
     save_state(state, f"{new_dir}/state")
     rows = encode(sided, state, ["line_no", "side"], with_label=True).withColumnRenamed(LABEL, "label")

@@ -22,7 +22,7 @@ from featurecast.operators.cleaning import LABEL, kept_rows, quarantined_rows
 from featurecast.operators.encoding import EncoderState, encode, fit_encoders
 from featurecast.operators.gather import score_with_table
 from featurecast.operators.model import Weights, check_model_size, collect_weights, score
-from featurecast.operators.splits import epoch_batches as epoch_batch_rows, fold_of, holdout_sides, kfold_assign, side_by_date
+from featurecast.operators.splits import epoch_batches as epoch_batch_rows, fold_of, holdout_sides, kfold_assign, side_by_date, side_of
 from featurecast.operators.training import TrainConfig, TrainingStopped, TrainResult, train_regressor
 from featurecast.plans import saved_runs
 from featurecast.plans.encoding_jobs import REQUEST_KEYS, REQUESTS, SALES, spec_for
@@ -64,10 +64,11 @@ def prepare_rows(sales: DataFrame, spec: FeatureSpec, run_dir: str,
     if check_state:
         check_state(state)
     save_state(state, f"{run_dir}/state")
-    # Sides and folds follow from line numbers, so encoded rows are never sorted.
-    sided = holdout_sides(kept, "line_no")
-    train = sided.filter(F.col("side") == "train").select("line_no")
-    sided = sided.withColumn("fold", F.when(F.col("side") == "train", fold_of(train, "line_no", k=5, seed=1)))
+    # Sides and folds follow from line numbers, so encoded rows are never sorted and the rows are checked once for both.
+    lines = spark.read.parquet(_save(kept.select("line_no"), f"{run_dir}/kept_lines"))
+    side = side_of(lines, "line_no")
+    fold = fold_of(lines.filter(side == "train"), "line_no", k=5, seed=1)
+    sided = kept.withColumn("side", side).withColumn("fold", F.when(F.col("side") == "train", fold))
     rows = encode(sided, state, ["line_no", "side", "fold"], with_label=True).withColumnRenamed(LABEL, "label")
     return Prepared(spec, state, spark.read.parquet(_save(rows, f"{run_dir}/rows")))
 

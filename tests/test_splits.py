@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from featurecast.operators.splits import SplitError, epoch_batches, holdout_sides, kfold_assign, side_by_date
+from featurecast.operators.splits import SplitError, epoch_batches, holdout_sides, kfold_assign, side_by_date, side_of
 
 
 @pytest.mark.parametrize("n,train,holdout", [(19, 9, 10), (20, 18, 2), (200, 180, 20)])
@@ -48,3 +48,11 @@ def test_side_by_date_is_text_order(spark):
                                "d string")
     got = [r["s"] for r in df.select(side_by_date(F.col("d"), "2020-06-30").alias("s")).collect()]
     assert got == ["before", "before", "before", "after", "after", "before"]
+
+
+def test_sides_follow_from_keys_stored_apart(spark):
+    rows = spark.range(25).withColumnRenamed("id", "row_id")
+    side = side_of(rows.filter("row_id >= 5"), "row_id")
+    found = {r["row_id"]: r["side"] for r in rows.filter("row_id >= 5").withColumn("side", side).collect()}
+    assert [key for key, own in found.items() if own == "holdout"] == [23, 24]
+    assert found == {r["row_id"]: r["side"] for r in holdout_sides(rows.filter("row_id >= 5"), "row_id").collect()}
